@@ -11,12 +11,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from tenurekit.operators import evaluation
 
@@ -31,7 +33,9 @@ def assemble(df: DataFrame, cols: list[str], label: str, out: str = "features")
 
 
 def positive_probability(pred: DataFrame, col: str = "probability") -> DataFrame:
-    return pred.withColumn("score", vector_to_array(col)[1])
+    # A model that saw a single class has a one-element vector: the positive
+    # class then has probability 0.
+    return pred.withColumn("score", F.coalesce(F.get(vector_to_array(col), 1), F.lit(0.0)))
 
 
 def evaluate(scored: DataFrame, model: str, dataset: str, label: str, threshold: float = 0.5) -> DataFrame:
@@ -115,34 +119,45 @@ def logistic_scores(model, rows: DataFrame, cols: list[str], label: str) -> Data
 # ---------------------------------------------------------------- kernel SVM
 
 
-def random_fourier_features(df: DataFrame, cols: list[str], dims: int = 100, gamma: float | None = None, seed: int = 11) -> DataFrame:
+def random_fourier_features(df: DataFrame, cols: list[str], dims: int = 100, gamma: float | None = None, seed: int = 11):
     """Map standardised features through random Fourier features of the radial
-    kernel ``exp(-gamma |x - y|^2)`` (Rahimi and Recht, 2007), as native column
-    expressions: ``sqrt(2/D) cos(w.x + b)``, ``w ~ N(0, 2 gamma)``, ``b ~ U(0, 2 pi)``."""
+    kernel ``exp(-gamma |x - y|^2)`` (Rahimi and Recht, 2007):
+    ``sqrt(2/D) cos(W x + b)`` with ``W ~ N(0, 2 gamma)`` and ``b ~ U(0, 2 pi)``.
+
+    The projection is a vectorised pandas UDF: each Arrow batch becomes one NumPy
+    matrix product.  Returns the frame with a ``rff`` vector column and its name.
+    """
     d = len(cols)
     gamma = 1.0 / d if gamma is None else gamma
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2 * gamma), size=(dims, d))
     b = rng.uniform(0.0, 2 * math.pi, size=dims)
     scale = math.sqrt(2.0 / dims)
-    feats = []
-    for i in range(dims):
-        dot = F.lit(float(b[i]))
-        for j, c in enumerate(cols):
-            dot = dot + F.lit(float(w[i, j])) * F.col(c)
-        feats.append((F.lit(scale) * F.cos(dot)).alias(f"rff{i}"))
-    return df.select("*", *feats), [f"rff{i}" for i in range(dims)]
 
+    @pandas_udf("array<double>")
+    def project(x: pd.Series) -> pd.Series:
+        mat = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, d))
+        z = scale * np.cos(mat @ w.T + b)
+        return pd.Series(list(z))
 
-def fit_svm(train: DataFrame, cols: list[str], label: str, reg: float = 0.01):
-    data = assemble(train, cols, label)
+    arr = F.array(*[F.col(c).cast("double") for c in cols])
+    return df.withColumn("rff", array_to_vector(project(arr))), "rff"
+
+
+def _vector_input(df: DataFrame, col: str, label: str) -> DataFrame:
+    return df.dropna(subset=[label]).withColumn("features", F.col(col)).withColumn("label_num", F.col(label).cast("double"))
+
+
+def fit_svm(train: DataFrame, col: str, label: str, reg: float = 0.01):
+    """Linear SVM on a vector column (such as random Fourier features)."""
+    data = _vector_input(train, col, label)
     return LinearSVC(featuresCol="features", labelCol="label_num", regParam=reg, maxIter=100).fit(data)
 
 
-def svm_scores(model, rows: DataFrame, cols: list[str], label: str) -> DataFrame:
+def svm_scores(model, rows: DataFrame, col: str, label: str) -> DataFrame:
     """Margins squashed to (0, 1) with the logistic function (not calibrated probabilities)."""
-    out = model.transform(assemble(rows, cols, label))
-    margin = vector_to_array("rawPrediction")[1]
+    out = model.transform(_vector_input(rows, col, label))
+    margin = F.coalesce(F.get(vector_to_array("rawPrediction"), 1), F.lit(-50.0))
     return out.withColumn("score", 1.0 / (1.0 + F.exp(-margin)))
 
 
