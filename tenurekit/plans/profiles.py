@@ -358,3 +358,44 @@ def release_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return v2.join(v1, ["msno", "trans_date", "exp_date"], "inner").select(
         "msno", "trans_date", "exp_date", "is_cancel_v2", "is_cancel_v1"
     )
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_listeners_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct listeners per month by HyperLogLog++ with 1% relative standard
+    error: a fixed-size sketch per month, merged across tasks."""
+    logs = C.user_logs(spark, folder)
+    return logs.groupBy(F.trunc("log_date", "month").alias("month")).agg(
+        F.approx_count_distinct("msno", rsd=0.01).cast("double").alias("listeners")
+    )
+
+
+def approx_play_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of plays per raw log row from a mergeable quantile sketch
+    (rank error at most n / 10000)."""
+    logs = readers.read_raw(spark, folder, "user_logs")
+    plays = sum(F.col(c) for c in PLAY_COLUMNS)
+    qs = [0.5, 0.9, 0.99]
+    row = logs.agg(F.percentile_approx(plays, qs, 10000).alias("v"))
+    return row.select(
+        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))).alias("z")
+    ).select(F.col("z.q").alias("q"), F.col("z.value").cast("double").alias("value"))
+
+
+MEDIAN_FIRST = "2016-12-06"
+MEDIAN_LAST = "2017-02-28"
+
+
+def approx_member_median_secs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member, the approximate median of daily listening seconds over the
+    twelve weeks before March 2017; each member's sketch is bounded, so a member
+    with many days costs no more memory than any other."""
+    from tenurekit.operators.features import daily_listening
+    from tenurekit.plans.features import recent_user_logs
+
+    days = daily_listening(recent_user_logs(spark, folder, MEDIAN_FIRST, MEDIAN_LAST))
+    return days.groupBy("msno").agg(
+        F.count(F.lit(1)).alias("days"), F.percentile_approx("secs", 0.5, 10000).cast("double").alias("median_secs")
+    )
