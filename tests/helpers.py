@@ -1,6 +1,7 @@
 """Comparison helpers shared by the tests."""
 
 import datetime as dt
+import decimal
 import math
 
 import duckdb
@@ -26,6 +27,8 @@ def _norm(v):
         return (2, v.date().isoformat())
     if isinstance(v, dt.date):
         return (2, v.isoformat())
+    if isinstance(v, decimal.Decimal):
+        return (4, float(v))
     if isinstance(v, (int, float)):
         if isinstance(v, float) and math.isnan(v):
             return (3, "nan")
