@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurekit.functions.numeric import safe_div
@@ -41,34 +41,71 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label")
     )
 
 
-def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """True and false positive rate at every distinct score ``t`` (rows with score
-    ``>= t`` are positive), plus the origin row with a null threshold.
+def _score_buckets(counts: DataFrame, buckets: int) -> Column:
+    """Bucket number per distinct score: 0 holds the highest scores.
+
+    Bucket edges are approximate quantiles of the distinct scores (a bounded
+    list of at most ``buckets`` values), so every bucket holds about the same
+    number of distinct scores however many there are.
+    """
+    if buckets <= 1:
+        return F.lit(0)
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = sorted({e for e in counts.approxQuantile("threshold", probs, 1.0 / (4 * buckets)) if e is not None})
+    if not edges:
+        return F.lit(0)
+    t = F.col("threshold").cast("double")
+    return sum((t < F.lit(float(e))).cast("int") for e in edges)
 
-    The cumulative sums run over one row per distinct score; round continuous
-    scores before calling when their distinct values grow with the data.
+
+def descending_running_counts(counts: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Per distinct score ``threshold``: ``tp``/``fp``, the positives and negatives
+    scored at or above it, and the totals ``P``/``N``.
+
+    A distributed prefix sum: running sums inside each score bucket, plus the
+    totals of the buckets above it.  The per-bucket totals table has at most one
+    row per bucket and is broadcast; no task ever holds more than one bucket.
     """
-    counts = score_counts(scored, score, label)
-    total = Window.partitionBy()
-    desc = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.select(
+    if buckets is None:
+        buckets = max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    bucketed = counts.withColumn("_b", _score_buckets(counts, buckets))
+    per_bucket = bucketed.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    above = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    offsets = per_bucket.select(
+        "_b",
+        F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
+        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
+        F.sum("_bp").over(everything).alias("P"),
+        F.sum("_bn").over(everything).alias("N"),
+    )
+    within = Window.partitionBy("_b").orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return bucketed.join(F.broadcast(offsets), "_b", "inner").select(
         "threshold",
-        F.sum("pos").over(desc).alias("tp"),
-        F.sum("neg").over(desc).alias("fp"),
-        F.sum("pos").over(total).alias("P"),
-        F.sum("neg").over(total).alias("N"),
+        "pos",
+        "neg",
+        (F.col("_op") + F.sum("pos").over(within)).alias("tp"),
+        (F.col("_on") + F.sum("neg").over(within)).alias("fp"),
+        "P",
+        "N",
     )
+
+
+def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """True and false positive rate at every distinct score ``t`` (rows with score
+    ``>= t`` are positive), plus the origin row with a null threshold."""
+    cum = descending_running_counts(score_counts(scored, score, label))
     totals = scored.agg(F.count_if(F.col(label)).alias("P"), F.count_if(~F.col(label)).alias("N"))
     origin = totals.select(
         F.lit(None).cast("double").alias("threshold"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.lit(0.0)).alias("tpr"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.lit(0.0)).alias("fpr"),
     )
-    rates_ok = cum.select(((F.col("P") > 0) & (F.col("N") > 0)).alias("ok"), "threshold", "tp", "fp", "P", "N")
-    curve = rates_ok.select(
+    ok = (F.col("P") > 0) & (F.col("N") > 0)
+    curve = cum.select(
         F.col("threshold").cast("double").alias("threshold"),
-        F.when(F.col("ok"), safe_div("tp", "P")).alias("tpr"),
-        F.when(F.col("ok"), safe_div("fp", "N")).alias("fpr"),
+        F.when(ok, safe_div("tp", "P")).alias("tpr"),
+        F.when(ok, safe_div("fp", "N")).alias("fpr"),
     )
     return curve.unionByName(origin)
 
@@ -80,13 +117,8 @@ def auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFr
     ties counting one half: for each distinct score, its negatives times the
     positives scored higher plus half the positives at that score.
     """
-    counts = score_counts(scored, score, label)
-    higher = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    terms = counts.select(
-        "pos",
-        "neg",
-        (F.col("neg") * (F.coalesce(F.sum("pos").over(higher), F.lit(0)) + 0.5 * F.col("pos"))).alias("w"),
-    )
+    cum = descending_running_counts(score_counts(scored, score, label))
+    terms = cum.select("pos", "neg", (F.col("neg") * (F.col("tp") - F.col("pos") + 0.5 * F.col("pos"))).alias("w"))
     agg = terms.agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("w").alias("w"))
     p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
     return agg.select(
