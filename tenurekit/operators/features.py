@@ -193,12 +193,13 @@ def daily_listening(logs: DataFrame) -> DataFrame:
     """One row per (member, day): distinct rows, the counters summed over distinct
     rows, and seconds with negative values read as 0.
 
-    Exact repeated rows count once.  The input is hash-partitioned once by
-    (member, day); both the de-duplication and the daily sums run on that one
-    partitioning, so a member with many rows per day is spread over its days.
+    Exact repeated rows count once.  Both steps aggregate map-side before they
+    shuffle: the de-duplication is keyed on every column and the daily sums on
+    (member, day), so even a member with a huge share of the rows on one day
+    never reaches a single task unreduced.
     """
     secs = F.greatest(F.col("total_secs"), F.lit(0.0))
-    distinct = logs.repartition(KEY, "log_date").dropDuplicates()
+    distinct = logs.dropDuplicates()
     return distinct.groupBy(KEY, "log_date").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.sum(c).cast("long").alias(c) for c in PLAY_COLUMNS + ["num_unq"]],
