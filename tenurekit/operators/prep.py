@@ -121,8 +121,9 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     va = n * F.col("saa") - sa * sa
     vb = n * F.col("sbb") - sb * sb
     cov = n * F.col("sab") - sa * sb
-    r = F.when((n >= 2) & (va > 1e-12 * n * n) & (vb > 1e-12 * n * n), cov / F.sqrt(va * vb))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip nulls, so clamp inside the defined branch only.
+    defined = (n >= 2) & (va > 1e-12 * n * n) & (vb > 1e-12 * n * n)
+    r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
     a = names.select(F.col("idx").alias("i"), F.col("name").alias("col_a"))
     b = names.select(F.col("idx").alias("j"), F.col("name").alias("col_b"))
     return mom.join(a, "i").join(b, "j").select("col_a", "col_b", F.when(r.isNotNull(), r).alias("r"))
