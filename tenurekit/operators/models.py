@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tenurekit.operators import evaluation
+from tenurekit.sources import workspace
 
 KEY = "msno"
 
@@ -226,7 +227,12 @@ def fit_significance_tree(
     boundary with the largest 2x2 chi-square.  Each level costs one distributed
     grouped count over (node, feature, bin, label).
     """
-    data = train.dropna(subset=list(cols) + [label]).select(*cols, F.col(label).cast("int").alias("_y"))
+    # The rows are read once per tree level: store them once in the session's
+    # checkpoint folder.  Dropping incomplete rows after the store keeps the many
+    # not-null conditions out of the upstream plan, where constraint inference
+    # over filled columns and joins grows very large.
+    workspace.checkpoint_root(train.sparkSession)
+    data = train.select(*cols, F.col(label).cast("int").alias("_y")).checkpoint().dropna()
     probs = [i / bins for i in range(1, bins)]
     cuts = data.approxQuantile(list(cols), probs, 0.001)
     cuts = [sorted(set(c)) for c in cuts]
