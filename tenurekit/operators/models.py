@@ -40,8 +40,13 @@ def positive_probability(pred: DataFrame, col: str = "probability") -> DataFrame
 
 
 def evaluate(scored: DataFrame, model: str, dataset: str, label: str, threshold: float = 0.5) -> DataFrame:
-    """Confusion metrics and AUC of ``score`` against ``label`` as one row."""
-    s = scored.select(F.col("score"), F.col(label).cast("boolean").alias("label"))
+    """Confusion metrics and AUC of ``score`` against ``label`` as one row.
+
+    The (score, label) pairs are stored once in the checkpoint folder, so the
+    model is applied once however many passes the metrics take.
+    """
+    workspace.checkpoint_root(scored.sparkSession)
+    s = scored.select(F.col("score"), F.col(label).cast("boolean").alias("label")).checkpoint()
     metrics = evaluation.confusion_metrics(evaluation.score_with_threshold(s, threshold))
     area = evaluation.auc(s).select(F.lit(1).alias("_k"), "auc")
     return metrics.withColumn("_k", F.lit(1)).join(area, "_k", "inner").select(

@@ -82,43 +82,53 @@ def price_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def effective_periods_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Lazy effective periods of both releases."""
+    """Lazy effective periods of both releases (nothing stored)."""
     return C.label_periods(spark, folder)
 
 
-def effective_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Effective periods job: store the typed rows with their ids, then the
-    periods, as Parquet stages; a rerun reuses finished stages."""
-    root = workspace.job_dir(spark, "effective_periods", folder)
+def period_stages(spark: SparkSession, folder: str):
+    """``(typed, corrected, periods)``: the stored stages behind every period job.
+
+    The typed rows carry their ids, so periods keep pointing at the same rows;
+    the corrected rows and the periods are stored once and read by every job
+    that needs them, which keeps each job's plan to a few scans of stored
+    tables.  A rerun after a stop reuses the finished stages.
+    """
+    root = workspace.job_dir(spark, "periods", folder)
     typed = workspace.stage(spark, f"{root}/typed", lambda: readers.with_row_id(C.transactions(spark, folder)))
-    return workspace.stage(spark, f"{root}/periods", lambda: C.label_periods(spark, folder, typed))
+    corrected = workspace.stage(spark, f"{root}/corrected", lambda: C.label_periods_input(spark, folder, typed))
+    per = workspace.stage(spark, f"{root}/periods", lambda: periods.effective_periods(corrected))
+    return typed, corrected, per
+
+
+def stored_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return period_stages(spark, folder)[2]
+
+
+def effective_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Effective periods job: typed rows with their ids, corrected rows and the
+    periods, stored as Parquet stages; a rerun reuses finished stages."""
+    return stored_periods(spark, folder)
 
 
 def label_population(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.label_population(C.label_periods(spark, folder), C.MONTH_START, C.MONTH_END, C.LABEL_WINDOW_END)
+    return labels.label_population(stored_periods(spark, folder), C.MONTH_START, C.MONTH_END, C.LABEL_WINDOW_END)
 
 
 def churn_labels_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Lazy derived churn labels ``(msno, is_churn)``."""
-    return labels.churn_by_gap(C.label_periods(spark, folder), C.MONTH_START, C.MONTH_END, C.LABEL_WINDOW_END)
+    """Derived churn labels ``(msno, is_churn)`` from the stored periods."""
+    return labels.churn_by_gap(stored_periods(spark, folder), C.MONTH_START, C.MONTH_END, C.LABEL_WINDOW_END)
 
 
 def churn_label_job(spark: SparkSession, folder: str) -> DataFrame:
     """Label churn with every stage stored: typed rows, corrected rows, periods and
     labels.  After a stop, a rerun resumes from the last finished stage."""
     root = workspace.job_dir(spark, "churn_label_job", folder)
-    typed = workspace.stage(spark, f"{root}/typed", lambda: readers.with_row_id(C.transactions(spark, folder)))
-    corrected = workspace.stage(spark, f"{root}/corrected", lambda: C.label_periods_input(spark, folder, typed))
-    per = workspace.stage(spark, f"{root}/periods", lambda: periods.effective_periods(corrected))
-    return workspace.stage(
-        spark,
-        f"{root}/labels",
-        lambda: labels.churn_by_gap(per, C.MONTH_START, C.MONTH_END, C.LABEL_WINDOW_END),
-    )
+    return workspace.stage(spark, f"{root}/labels", lambda: churn_labels_plan(spark, folder))
 
 
 def find_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    per = C.label_periods(spark, folder)
+    per = stored_periods(spark, folder)
     cover = per.where(~F.col("is_indeterminate"))
     return intervals.find_gaps(
         cover, C.MONTH_START, C.LABEL_WINDOW_END, min_len=1, members=per.select("msno").distinct()
@@ -126,11 +136,11 @@ def find_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return intervals.merge_intervals(C.label_periods(spark, folder).where(~F.col("is_indeterminate")))
+    return intervals.merge_intervals(stored_periods(spark, folder).where(~F.col("is_indeterminate")))
 
 
 def coverage_depth(spark: SparkSession, folder: str) -> DataFrame:
-    return intervals.coverage_depth(C.label_periods(spark, folder).where(~F.col("is_indeterminate")))
+    return intervals.coverage_depth(stored_periods(spark, folder).where(~F.col("is_indeterminate")))
 
 
 def period_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +149,8 @@ def period_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Each normal period joined to its source transaction by id, with its length."""
-    tx = readers.with_row_id(C.transactions(spark, folder))
-    per = C.label_periods(spark, folder, tx).where(~F.col("is_indeterminate"))
+    tx, _, per = period_stages(spark, folder)
+    per = per.where(~F.col("is_indeterminate"))
     joined = per.select("tid", "start_date", "end_date").join(tx, "tid", "inner")
     return joined.select(
         *TRANSACTION_COLUMNS,
@@ -153,7 +163,7 @@ def period_lengths(spark: SparkSession, folder: str) -> DataFrame:
 def member_period_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's periods as one sorted list (for inspection and export; a
     member's list is as long as its history)."""
-    per = C.label_periods(spark, folder)
+    per = stored_periods(spark, folder)
     items = F.struct("start_date", "end_date", "is_indeterminate")
     return per.groupBy("msno").agg(F.sort_array(F.collect_list(items)).alias("periods")).select(
         "msno", "periods", F.size("periods").alias("periods_count")

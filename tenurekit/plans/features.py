@@ -36,7 +36,18 @@ def recent_user_logs(spark: SparkSession, folder: str, first: str, last: str) ->
 
 
 def _population(spark: SparkSession, folder: str) -> DataFrame:
-    return G.feature_population(C.feature_periods(spark, folder), C.train_labels(spark, folder), RECENT_FROM, LATEST_FROM)
+    """The labelled members' recent release-1 periods, stored once.
+
+    Every transaction feature joins several views of this table; reading it
+    from storage keeps those joins from each recomputing the period pipeline.
+    """
+    root = workspace.job_dir(spark, "transaction_features_job", folder)
+    per = workspace.stage(spark, f"{root}/periods", lambda: C.feature_periods(spark, folder))
+    return workspace.stage(
+        spark,
+        f"{root}/population",
+        lambda: G.feature_population(per, C.train_labels(spark, folder), RECENT_FROM, LATEST_FROM),
+    )
 
 
 def feature_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,11 +133,11 @@ def usage_trend_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_table_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Member, transaction and usage features with the derived and supplied
-    labels, inner-joined on the member id."""
-    member = G.member_features(C.members(spark, folder), AS_OF)
-    trans = transaction_features_plan(spark, folder)
-    usage = G.usage_wide(usage_features_plan(spark, folder))
-    derived = billing.churn_labels_plan(spark, folder).select("msno", F.col("is_churn").alias("my_is_churn"))
+    labels, inner-joined on the member id; each part is read from its stored job."""
+    member = member_features_job(spark, folder)
+    trans = transaction_features_job(spark, folder)
+    usage = G.usage_wide(usage_features_job(spark, folder))
+    derived = billing.churn_label_job(spark, folder).select("msno", F.col("is_churn").alias("my_is_churn"))
     supplied = C.train_labels(spark, folder)
     return (
         member.join(trans, "msno", "inner")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenurekit.functions.dates import lit_date
 from tenurekit.operators import cleaning, intervals, profiling
+from tenurekit.plans import billing
 from tenurekit.plans import common as C
 from tenurekit.plans import features as FP
 from tenurekit.sources import readers
@@ -128,7 +129,7 @@ def latest_expiry_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def period_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Violation counts of the rules the periods must keep, from one pass over the
     periods plus the member table's key check."""
-    per = C.label_periods(spark, folder)
+    per = billing.stored_periods(spark, folder)
     row_rules = per.agg(
         F.count_if(F.col("start_date") > F.col("end_date")).alias("start_after_end"),
         F.count_if(F.col("is_indeterminate") & F.col("tid").isNotNull()).alias("indeterminate_with_tid"),
