@@ -10,7 +10,7 @@ from tenurekit.operators import cleaning, intervals, profiling
 from tenurekit.plans import billing
 from tenurekit.plans import common as C
 from tenurekit.plans import features as FP
-from tenurekit.sources import readers
+from tenurekit.sources import readers, workspace
 from tenurekit.sources.schemas import MEMBER_COLUMNS, PLAY_COLUMNS, TRANSACTION_COLUMNS
 
 
@@ -293,7 +293,14 @@ def active_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged_active(spark: SparkSession, folder: str) -> DataFrame:
-    return intervals.merge_intervals(active_periods(spark, folder), start="active_start", end="active_end")
+    """Merged active spans of the cohort, stored once for the lifetime, inactive
+    span and gap-activity jobs."""
+    root = workspace.job_dir(spark, "active_periods", folder)
+    return workspace.stage(
+        spark,
+        f"{root}/merged",
+        lambda: intervals.merge_intervals(active_periods(spark, folder), start="active_start", end="active_end"),
+    )
 
 
 def lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,9 +318,14 @@ def inactive_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_in_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Listening inside each inactive span: an equi-join on the member with the
-    date range as a residual condition, after shrinking the logs to the cohort
-    and to the (member, day) grain."""
+    """Listening inside each inactive span.
+
+    The logs are shrunk to the cohort and to the (member, day) grain.  A
+    member's spans are disjoint, so a day can only lie in the latest span that
+    starts on or before it: a window over the member's span and day rows (a
+    forward as-of match, bounded by the calendar) gives each day its span
+    without pairing every span with every day.
+    """
     spans = inactive_periods(spark, folder).select("msno", "gap_start", "gap_end")
     logs = C.user_logs(spark, folder).join(spans.select("msno").distinct(), "msno", "left_semi")
     days = (
@@ -321,12 +333,26 @@ def activity_in_gaps(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("msno", "log_date")
         .agg(F.sum(sum(F.col(c).cast("long") for c in PLAY_COLUMNS)).alias("plays"))
     )
-    inside = spans.join(
-        days, (spans.msno == days.msno) & days.log_date.between(spans.gap_start, spans.gap_end), "left"
-    ).select(spans.msno, "gap_start", "gap_end", "log_date", "plays")
-    return inside.groupBy("msno", "gap_start", "gap_end").agg(
-        F.count("log_date").cast("int").alias("log_days"),
-        F.coalesce(F.sum("plays"), F.lit(0)).cast("long").alias("plays"),
+    marks = spans.select(
+        "msno", F.col("gap_start").alias("d"), F.lit(0).alias("_kind"), F.struct("gap_start", "gap_end").alias("_span"),
+        F.lit(None).cast("long").alias("plays"),
+    )
+    day_rows = days.select(
+        "msno", F.col("log_date").alias("d"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("struct<gap_start:date,gap_end:date>").alias("_span"), "plays",
+    )
+    w = Window.partitionBy("msno").orderBy("d", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    matched = marks.unionByName(day_rows).withColumn("_in", F.last("_span", ignorenulls=True).over(w))
+    inside = matched.where((F.col("_kind") == 1) & (F.col("d") <= F.col("_in.gap_end")))
+    per_span = inside.groupBy("msno", F.col("_in.gap_start").alias("gap_start")).agg(
+        F.count_distinct("d").alias("_days"), F.sum("plays").alias("_plays")
+    )
+    return spans.join(per_span, ["msno", "gap_start"], "left").select(
+        "msno",
+        "gap_start",
+        "gap_end",
+        F.coalesce("_days", F.lit(0)).cast("int").alias("log_days"),
+        F.coalesce("_plays", F.lit(0)).cast("long").alias("plays"),
     )
 
 

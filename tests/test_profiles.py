@@ -69,3 +69,21 @@ def test_standardized_training_rows_have_zero_mean_unit_deviation(spark):
         if r.n >= 2 and r.s is not None:
             assert r.m == pytest.approx(0.0, abs=1e-9)
             assert r.s == pytest.approx(1.0, rel=1e-9)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_activity_in_gaps_matches_range_join(spark, sf):
+    spans = profiles.inactive_periods(spark, folder(sf)).toPandas()
+    logs = common.user_logs(spark, folder(sf)).toPandas().drop_duplicates()
+    logs["plays"] = logs.num_25 + logs.num_50 + logs.num_75 + logs.num_985 + logs.num_100
+    by_member = {m: g for m, g in logs.groupby("msno")}
+    got = {(r.msno, r.gap_start): (r.gap_end, r.log_days, r.plays) for r in profiles.activity_in_gaps(spark, folder(sf)).collect()}
+    assert len(got) == len(spans)
+    for s in spans.itertuples():
+        g = by_member.get(s.msno)
+        if g is None:
+            days, plays = 0, 0
+        else:
+            inside = g[(g.log_date >= s.gap_start) & (g.log_date <= s.gap_end)]
+            days, plays = inside.log_date.nunique(), int(inside.plays.sum())
+        assert got[(s.msno, s.gap_start)] == (s.gap_end, days, plays)
