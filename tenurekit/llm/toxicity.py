@@ -23,7 +23,7 @@ FEATURE_BITS = 22
 #: The model is fitted on at most so many labelled documents, those first by a hash of their id.
 FIT_ROWS = 10_000
 #: FTRL: learning rate and its offset, L1 and L2 strength, passes over the rows.
-ALPHA, BETA, L1, L2, PASSES = 0.3, 1.0, 1.5, 0.1, 3
+ALPHA, BETA, L1, L2, PASSES = 2.0, 1.0, 5.0, 0.001, 3
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
