@@ -95,7 +95,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: tuple[int, int]
     row of the component has an id.  An empty table gives an empty result.
 
     Pairs are sought in two passes: first each n-gram's documents are compared
-    with the one that has the fewest rarer n-grams, which joins groups of near
+    with the one that has the fewest rare n-grams, which joins groups of near
     copies; then with each other, where they are still in different components.
     """
     num, den = similarity
@@ -115,9 +115,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: tuple[int, int]
     rows = stored(docs.mapInArrow(prefixes, f"id {kind}, text_key long, n long, key long, rare array<long>, cells array<int>"), "sets")
     nodes = stored(rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("cells").alias("cells")), "nodes")
 
-    spots = nodes.select("key", "n", F.posexplode("rare").alias("pos", "gram"))
-    first = F.col("pos").cast("long") * (1 << 40) + F.col("key").bitwiseAND((1 << 40) - 1)
-    spots = spots.withColumn("order", first)
+    # The set whose rarest n-grams are the most common leads wherever it occurs, so near copies share one leader.
+    central = (1 << 23) - 1 - F.shiftright(F.element_at("rare", -1), 40)
+    order = central * (1 << 40) + F.col("key").bitwiseAND((1 << 40) - 1)
+    spots = nodes.select("key", "n", order.alias("order"), F.posexplode("rare").alias("pos", "gram"))
     lists = spots.groupBy("gram").agg(F.count("*").alias("docs"), F.min("order").alias("first")).where("docs > 1").drop("docs")
     spots = stored(spots.join(lists, "gram").select("gram", "key", "n", "pos", (F.col("order") == F.col("first")).alias("lead")), "spots")
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tenurekit.llm.common import connected_components, stored
 from tenurekit.llm.vectors import groups, matrix, usable
 
-#: A vector lists the directions whose product with it comes within this of its best one.
-MARGIN = 0.06
+#: A vector lists the directions whose product with it comes close to its best one: within so
+#: many times what a product usually changes between vectors that are just similar enough.
+MARGIN = 3.0
 #: Directions: enough that about so many vectors share one.
 SHARED = 64
 #: Groups with more rows are compared in blocks of about this size.
@@ -62,6 +63,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.98, seed: i
     count, size = nodes.agg(F.count("*"), F.max(F.size("x"))).first()
     words = int(np.clip(np.sqrt(max(count, 1) * 12 / SHARED), 4, 4096))
     codes = _codes(size or 2, words, seed)
+    margin = MARGIN * np.sqrt(max(0.0, 1 - similarity**2) / (size or 2))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +72,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.98, seed: i
                 x = matrix(part.column("x"))
                 x = x / np.linalg.norm(x, axis=1, keepdims=True)
                 left, right = x[:, : codes[0].shape[1]] @ codes[0].T, (x[:, codes[0].shape[1] :] if x.shape[1] > 1 else x * 0) @ codes[1].T
-                bound = left.max(1) + right.max(1) - MARGIN
+                bound = left.max(1) + right.max(1) - margin
                 found = []
                 for a, b, least in zip(left, right, bound):
                     first = np.flatnonzero(a >= least - b.max())

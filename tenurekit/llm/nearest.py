@@ -20,7 +20,7 @@ from tenurekit.llm.common import stored
 from tenurekit.llm.vectors import groups, matrix, usable
 
 #: Hash tables, projections in each, and cells that a query visits in each.
-TABLES, PROJECTIONS, PROBES = 5, 4, 8
+TABLES, PROJECTIONS, PROBES = 5, 4, 12
 #: Width of a slot in standard deviations of the projections.
 WIDTH = 2.0
 #: Vectors, first by a hash of their id, from which the spread of the projections is taken.
@@ -47,21 +47,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 11)
     Repeated rows count once.  A query whose cells hold fewer than ``k`` vectors
     is compared with all.  Empty tables give an empty result.
 
-    Vectors are lifted onto a sphere by one more part, so that the nearest are
-    those with the largest product whatever their lengths.
+    A query's length doesn't change which products are largest, so queries are
+    brought to the vectors' usual length, where most cells are occupied.
     """
     spark = vectors.sparkSession
     data = stored(usable(vectors).select("id", "x").dropDuplicates(["id", "x"]), "vectors")
     asked = usable(queries).select("id", "x").dropDuplicates(["id", "x"])
     norm = F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v)
-    size, longest = data.select(F.size("x").alias("n"), norm.alias("norm")).agg(F.max("n"), F.max("norm")).first()
-    size, longest = size or 1, longest or 1.0
+    size, usual = data.select(F.size("x").alias("n"), norm.alias("norm")).agg(F.max("n"), F.avg("norm")).first()
+    size, usual = size or 1, usual or 1.0
     random = np.random.default_rng(seed)
-    axes = random.standard_normal((size + 1, TABLES * PROJECTIONS))
+    axes = random.standard_normal((size, TABLES * PROJECTIONS))
     axes /= np.linalg.norm(axes, axis=0)
     near = data.select("x", F.xxhash64("id").alias("place")).orderBy("place").limit(SPREAD_ROWS).select("x").toArrow()
-    lift = lambda x: np.column_stack([x, np.sqrt(np.maximum(longest - (x * x).sum(1), 0))])
-    seen = lift(matrix(near.column("x").combine_chunks())) @ axes if near.num_rows else np.ones((1, TABLES * PROJECTIONS))
+    seen = matrix(near.column("x").combine_chunks()) @ axes if near.num_rows else np.ones((1, TABLES * PROJECTIONS))
     widths = np.maximum(seen.std(0), 1e-9) * WIDTH
     shifts = random.random(TABLES * PROJECTIONS) * widths
     around = np.array(list(product((-2, -1, 0, 1, 2), repeat=PROJECTIONS)))
@@ -73,9 +72,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 11)
                 for start in range(0, batch.num_rows, 1000):
                     part = batch.slice(start, 1000)
                     x = matrix(part.column("x"))
-                    if asking:  # as long as the longest vector, which changes no order
-                        x = x * np.sqrt(longest / (x * x).sum(1, keepdims=True))
-                    at = ((lift(x) @ axes + shifts) / widths).reshape(len(x), TABLES, PROJECTIONS)
+                    if asking:
+                        x = x * np.sqrt(usual / (x * x).sum(1, keepdims=True))
+                    at = ((x @ axes + shifts) / widths).reshape(len(x), TABLES, PROJECTIONS)
                     for table in range(TABLES):
                         own, inside = np.floor(at[:, table]), at[:, table] % 1
                         if asking:
