@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurekit.functions.numeric import safe_div
@@ -41,21 +42,24 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label")
     )
 
 
-def _score_buckets(counts: DataFrame, buckets: int) -> Column:
-    """Bucket number per distinct score: 0 holds the highest scores.
+def _with_score_buckets(counts: DataFrame, buckets: int) -> DataFrame:
+    """Add ``_b``, the bucket of each distinct score: 0 holds the highest scores.
 
     Bucket edges are approximate quantiles of the distinct scores (a bounded
     list of at most ``buckets`` values), so every bucket holds about the same
-    number of distinct scores however many there are.
+    number of distinct scores however many there are.  Each score's bucket is
+    found by binary search.
     """
     if buckets <= 1:
-        return F.lit(0)
+        return counts.withColumn("_b", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     edges = sorted({e for e in counts.approxQuantile("threshold", probs, 1.0 / (4 * buckets)) if e is not None})
     if not edges:
-        return F.lit(0)
-    t = F.col("threshold").cast("double")
-    return sum((t < F.lit(float(e))).cast("int") for e in edges)
+        return counts.withColumn("_b", F.lit(0))
+    splits = [float("-inf"), *(float(e) for e in edges), float("inf")]
+    search = Bucketizer(splits=splits, inputCol="_t", outputCol="_up", handleInvalid="keep")
+    found = search.transform(counts.withColumn("_t", F.col("threshold").cast("double")))
+    return found.withColumn("_b", (F.lit(len(edges)) - F.col("_up")).cast("int")).drop("_t", "_up")
 
 
 def descending_running_counts(counts: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -68,7 +72,7 @@ def descending_running_counts(counts: DataFrame, buckets: int | None = None) ->
     """
     if buckets is None:
         buckets = max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    bucketed = counts.withColumn("_b", _score_buckets(counts, buckets))
+    bucketed = _with_score_buckets(counts, buckets)
     per_bucket = bucketed.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     above = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

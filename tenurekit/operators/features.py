@@ -291,7 +291,7 @@ def usage_wide(usage: DataFrame, weeks=HORIZON_WEEKS) -> DataFrame:
         active = F.coalesce(F.col(f"_d{n}"), F.lit(0))
         cols.append(F.when(F.coalesce(total, F.lit(0.0)) == 0, F.lit(0)).otherwise(active).cast("int").alias(f"last{n}WeekOnLine"))
         for c in MEAN_COLUMNS:
-            cols.append(F.coalesce(round_half_up(F.col(f"_{c}{n}"), 0), F.lit(0.0)).cast("long").cast("int").alias(f"w{n}_{c}"))
+            cols.append(F.coalesce(round_half_up(F.col(f"_{c}{n}"), 0), F.lit(0.0)).cast("long").alias(f"w{n}_{c}"))
         for c in RATIO_COLUMNS:
             cols.append(F.col(f"_{c}{n}").alias(f"w{n}_{c}"))
     return wide.select(*cols)

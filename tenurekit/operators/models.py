@@ -113,7 +113,8 @@ def coefficient_table(spark, model, cols: list[str]) -> DataFrame:
     pvs = [pvs[-1]] + pvs[:-1]
     terms = ["intercept"] + list(cols)
     rows = [(t, c, float(s) if s is not None else None, float(p) if p is not None else None) for t, c, s, p in zip(terms, coefs, ses, pvs)]
-    if not all(math.isfinite(c) for c in coefs) or any(s is not None and not math.isfinite(s) for _, _, s, _ in rows):
+    separated = summary.deviance <= 1e-6 * summary.nullDeviance  # coefficients grow without end
+    if separated or not all(math.isfinite(c) for c in coefs) or any(s is not None and not math.isfinite(s) for _, _, s, _ in rows):
         rows = []
     return spark.createDataFrame(rows, "term string, coefficient double, std_error double, p_value double")
 

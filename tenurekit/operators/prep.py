@@ -122,7 +122,7 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     vb = n * F.col("sbb") - sb * sb
     cov = n * F.col("sab") - sa * sb
     # least/greatest skip nulls, so clamp inside the defined branch only.
-    defined = (n >= 2) & (va > 1e-12 * n * n) & (vb > 1e-12 * n * n)
+    defined = (n >= 2) & (va > 1e-13 * n * F.col("saa")) & (vb > 1e-13 * n * F.col("sbb"))  # relative, as rounding is
     r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
     a = names.select(F.col("idx").alias("i"), F.col("name").alias("col_a"))
     b = names.select(F.col("idx").alias("j"), F.col("name").alias("col_b"))

@@ -6,8 +6,8 @@ executor or a stopped job loses nothing.  A stage counts as finished once
 Spark's commit marker ``_SUCCESS`` exists; a rerun reads finished stages
 instead of recomputing them.
 
-Stage folders are keyed by the job, by a fingerprint of its input folder and by
-a run id (session setting ``tenurekit.run.id``, default ``default``), so that
+Stage folders are keyed by the job, by a fingerprint of its input folder and of
+the tables in it, and by a run id (session setting ``tenurekit.run.id``, default ``default``), so that
 different inputs or runs never share a folder.
 """
 
@@ -20,6 +20,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 RUN_ID_CONF = "tenurekit.run.id"
+#: Raise it when jobs change what they store, so that older stages aren't read.
+VERSION = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,10 +48,28 @@ def _fingerprint(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder of one job's stages for one input folder and run id."""
+def _state_of(spark: SparkSession, source: str) -> str:
+    """Names, sizes, file counts and times of the tables in a folder: changes when one of them does."""
+    fs, hpath = _hadoop_path(spark, source)
+    if not fs.exists(hpath):
+        return ""
+    found = []
+    for status in fs.listStatus(hpath):
+        path = status.getPath()
+        size = fs.getContentSummary(path)
+        found.append(f"{path.getName()}:{size.getLength()}:{size.getFileCount()}:{status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
+def job_dir(spark: SparkSession, job: str, source: str, follow: bool = True) -> str:
+    """Folder of one job's stages for an input folder and run id.
+
+    Another one for each state of the input, unless ``follow`` is off: streams keep
+    theirs and take in what is new.
+    """
     run_id = spark.conf.get(RUN_ID_CONF, "default")
-    return f"{checkpoint_root(spark)}/tenurekit/{job}/{_fingerprint(os.path.abspath(source) if '://' not in source else source)}/{run_id}"
+    place = source if "://" in source else os.path.abspath(source)
+    return f"{checkpoint_root(spark)}/tenurekit/{job}/{_fingerprint(f"{VERSION} {place} {_state_of(spark, source) if follow else ''}")}/{run_id}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -1,16 +1,12 @@
 """Structured Streaming over the listening logs.
 
-The stream keeps one aggregate per (member, day).  Exact repeated rows are
-dropped with state bounded by an event-time watermark (rows up to
-``LATE_DAYS`` late are accepted), and the daily totals are kept in streaming
-state too.  Each micro-batch writes the (member, day) rows it updated into its
-own folder ``batch=<id>``; a restart replays an unfinished batch into the same
-folder, so nothing is lost or doubled.  The current day table is, per (member,
-day), the row of the latest batch.
-
-Sessions and trailing-horizon usage features are computed from that day table,
-so a late row that reopens a day also updates the sessions and features that
-depend on it.
+Each micro-batch writes its distinct typed rows into its own folder
+``batch=<id>``; a restart replays an unfinished batch into the same folder, so
+nothing is lost or doubled.  Days are totals over the distinct rows of all
+batches, so rows may arrive however late, and repeats across batches count once.
+
+Sessions come from that day table.  Usage features are written per batch, for the
+members that the batch has rows of, and a member's latest ones are current.
 """
 
 from __future__ import annotations
@@ -23,7 +19,6 @@ from tenurekit.operators import features as G
 from tenurekit.sources import schemas, workspace
 from tenurekit.sources.readers import table_path
 
-LATE_DAYS = 60
 DAY_COUNTERS = ["num_25", "num_50", "num_75", "num_985", "num_100", "num_unq"]
 
 
@@ -40,29 +35,22 @@ def read_log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     )
 
 
-def daily_stream(raw: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """Streaming (member, day) totals of distinct rows."""
-    typed = raw.withColumn("log_date", parse_yyyymmdd("date")).where(F.col("log_date").isNotNull())
-    timed = typed.withColumn("event_time", F.col("log_date").cast("timestamp")).withWatermark("event_time", f"{late_days} days")
-    distinct = timed.dropDuplicates([f.name for f in schemas.RAW_USER_LOGS.fields] + ["event_time"])
-    return distinct.groupBy("msno", "log_date", "event_time").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.sum(c).cast("long").alias(c) for c in DAY_COUNTERS],
-        F.sum(F.greatest(F.col("total_secs"), F.lit(0.0))).alias("secs"),
-    )
-
+def run_log_stream(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1, after_batch=None) -> str:
+    """Store everything available, batch by batch, and return the folder of rows.
 
-def run_daily_stream(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> str:
-    """Run the stream over everything available and return the day-table folder."""
-    out = f"{root}/days"
+    ``after_batch(batch_id)`` runs once a batch is stored.
+    """
+    out = f"{root}/rows"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("event_time").withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        typed = batch.withColumn("log_date", parse_yyyymmdd("date")).where(F.col("log_date").isNotNull())
+        typed.distinct().write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        if after_batch:
+            after_batch(batch_id)
 
     query = (
-        daily_stream(read_log_stream(spark, folder, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
+        read_log_stream(spark, folder, files_per_batch)
+        .writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
@@ -71,22 +59,26 @@ def run_daily_stream(spark: SparkSession, folder: str, root: str, files_per_batc
     return out
 
 
-def current_days(spark: SparkSession, days_path: str) -> DataFrame:
-    """Latest emitted totals per (member, day), with ``plays``."""
-    if not workspace.path_exists(spark, days_path):
-        return spark.createDataFrame(
-            [], "msno string, log_date date, rows long, " + ", ".join(f"{c} long" for c in DAY_COUNTERS) + ", secs double, plays long"
-        )
-    emitted = spark.read.parquet(days_path)
-    cols = ["rows", *DAY_COUNTERS, "secs"]
-    latest = emitted.groupBy("msno", "log_date").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("v"))
-    days = latest.select("msno", "log_date", *[F.col(f"v.{c}").alias(c) for c in cols])
+def stored_rows(spark: SparkSession, rows_path: str) -> DataFrame:
+    layout = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.RAW_USER_LOGS.fields) + ", log_date date, batch int"
+    if not workspace.path_exists(spark, rows_path):
+        return spark.createDataFrame([], layout)
+    return spark.read.schema(layout).parquet(rows_path)
+
+
+def current_days(rows: DataFrame) -> DataFrame:
+    """Totals per (member, day) over distinct rows, with ``plays``."""
+    days = rows.drop("batch").distinct().groupBy("msno", "log_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(c).cast("long").alias(c) for c in DAY_COUNTERS],
+        F.sum(F.greatest(F.col("total_secs"), F.lit(0.0))).alias("secs"),
+    )
     return days.withColumn("plays", sum(F.col(c) for c in schemas.PLAY_COLUMNS))
 
 
 def _day_table(spark: SparkSession, folder: str) -> DataFrame:
-    root = workspace.job_dir(spark, "listening_stream", folder)
-    return current_days(spark, run_daily_stream(spark, folder, root))
+    root = workspace.job_dir(spark, "listening_stream", folder, follow=False)
+    return current_days(stored_rows(spark, run_log_stream(spark, folder, root)))
 
 
 def streaming_daily_listening(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +108,19 @@ USAGE_AS_OF = "2017-02-28"
 
 
 def streaming_usage_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Trailing-horizon usage features from the streamed day table; equal to the
-    batch features once every row has arrived."""
-    return G.usage_features(_day_table(spark, folder), USAGE_AS_OF)
+    """Trailing-horizon usage features, brought up to date with every batch; equal to
+    the batch features once every row has arrived."""
+    root = workspace.job_dir(spark, "usage_stream", folder, follow=False)
+
+    def update(batch_id: int) -> None:
+        rows = stored_rows(spark, f"{root}/rows").where(F.col("batch") <= batch_id)
+        touched = rows.where(F.col("batch") == batch_id).select("msno").distinct()
+        features = G.usage_features(current_days(rows.join(touched, "msno", "left_semi")), USAGE_AS_OF)
+        features.write.mode("overwrite").parquet(f"{root}/features/batch={batch_id}")
+
+    run_log_stream(spark, folder, root, after_batch=update)
+    if not workspace.path_exists(spark, f"{root}/features"):
+        return G.usage_features(current_days(stored_rows(spark, f"{root}/rows")), USAGE_AS_OF)
+    written = spark.read.parquet(f"{root}/features")
+    latest = written.groupBy("msno").agg(F.max("batch").alias("batch"))
+    return written.join(latest, ["msno", "batch"], "left_semi").drop("batch")

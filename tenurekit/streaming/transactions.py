@@ -21,7 +21,7 @@ RELEASE_TABLES = {"transactions": 1, "transactions_v2": 2}
 
 
 def read_release_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Both releases as one file stream, with the release taken from the file name."""
+    """Both releases as one file stream, each row with the release whose table (a file or a folder of them) it lies in."""
     glob = f"{folder.rstrip('/')}/{{{','.join(RELEASE_TABLES)}}}.parquet"
     raw = (
         spark.readStream.schema(schemas.RAW_TRANSACTIONS)
@@ -29,7 +29,7 @@ def read_release_stream(spark: SparkSession, folder: str, files_per_batch: int =
         .option("basePath", folder)
         .parquet(glob)
     )
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.parquet$", 1)
+    name = F.regexp_extract(F.col("_metadata.file_path"), rf"/({'|'.join(RELEASE_TABLES)})\.parquet(?:/|$)", 1)
     release = None
     for table, number in RELEASE_TABLES.items():
         release = F.when(name == table, F.lit(number)) if release is None else release.when(name == table, F.lit(number))
@@ -59,7 +59,7 @@ def run_ingest_stream(spark: SparkSession, folder: str, root: str) -> None:
 
 
 def streaming_transaction_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    root = workspace.job_dir(spark, "transaction_stream", folder)
+    root = workspace.job_dir(spark, "transaction_stream", folder, follow=False)
     run_ingest_stream(spark, folder, root)
     stored = spark.read.parquet(f"{root}/events").drop("batch")
     empty = stored.limit(0)

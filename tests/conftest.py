@@ -1,17 +1,9 @@
-import os
 import tempfile
 import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ["transactions", "transactions_v2", "members", "user_logs", "train", "ext_labels", "cohort_lines"]
-
-
-def folder(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-from conftest import TABLES, folder
+from tables import TABLES, folder
 
 
 def duck(sf: str, sql: str):

@@ -83,3 +83,25 @@ def test_threshold_is_strict_and_confusion_counts(spark):
     assert m.accuracy == pytest.approx(2 / 5)
     assert m.sensitivity == pytest.approx(1 / 3)
     assert m.precision == pytest.approx(1 / 2)
+
+
+def test_area_with_many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = spark.range(20_000).selectExpr("id / 20000D as score", "pmod(hash(id), 20000) < id as label")
+    pairs = sorted((r.score, r.label) for r in rows.collect())
+    seen = won = 0
+    for _, label in pairs:
+        won += (not label and 0) or (label and seen)
+        seen += not label
+    counts = evaluation.score_counts(rows)
+    try:
+        found = evaluation.descending_running_counts(counts, 5000).orderBy("threshold").collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        area = evaluation.auc(rows).first().auc
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert abs(area - won / (seen * (len(pairs) - seen))) < 1e-9
+    left = sum(label for _, label in pairs)
+    for row, (score, label) in zip(found, pairs, strict=True):
+        assert (row.threshold, row.tp) == (score, left)
+        left -= label

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from tables import folder
 from helpers import assert_same_rows, duck, rows_of
 from tenurekit.plans import billing
 from tenurekit.plans import sql as oracle

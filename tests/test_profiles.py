@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from tables import folder
 from tenurekit.plans import billing, common, modeling, profiles
 from tenurekit.sources import readers
 

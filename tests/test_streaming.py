@@ -3,8 +3,10 @@ and a restart from the checkpoint adds nothing."""
 
 import datetime as dt
 
-from conftest import folder
+from tables import folder
 from helpers import assert_same_rows, rows_of
+from pyspark.sql import functions as F
+
 from tenurekit.plans import exports, features
 from tenurekit.streaming import listening
 from tenurekit.streaming import transactions as stream_tx
@@ -49,3 +51,34 @@ def test_sessions_are_runs_of_consecutive_days(spark):
             prev = d
         expected.append((m, start, prev, (prev - start).days + 1))
     assert got == sorted(expected)
+
+
+def test_tables_of_several_files_with_late_rows(spark, tmp_path):
+    """Rows 61, 62 and 100 days late, repeats across files, and tables that are folders."""
+    for table in ("transactions", "transactions_v2"):
+        spark.read.parquet(f"{ODD}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    logs = spark.read.parquet(f"{ODD}/user_logs.parquet")
+    row = logs.where("date = 20170301").limit(1)
+    late = [row.withColumn("date", F.lit(d)).withColumn("msno", F.lit("late")) for d in (20170131, 20170130, 20161223)]
+    path = str(tmp_path / "user_logs.parquet")
+    logs.coalesce(1).write.parquet(path)
+    for part in (*late, logs.limit(50), late[0]):
+        part.coalesce(1).write.mode("append").parquet(path)
+    for _ in range(2):  # the second run restarts from what the first left
+        streamed = stream_tx.streaming_transaction_ingest(spark, str(tmp_path))
+        merged = exports.release_merge_job(spark, str(tmp_path)).select(*streamed.columns)
+        assert streamed.count() > 0
+        assert_same_rows(rows_of(streamed), rows_of(merged))
+        days = listening.streaming_daily_listening(spark, str(tmp_path))
+        assert days.where("msno = 'late'").count() == 3
+        features_now = listening.streaming_usage_features(spark, str(tmp_path))
+        assert_same_rows(rows_of(features_now), rows_of(features.usage_features_job(spark, str(tmp_path)).select(*features_now.columns)))
+
+
+def test_stages_follow_their_input(spark, tmp_path):
+    members = spark.read.parquet(f"{ODD}/members.parquet")
+    path = str(tmp_path / "members.parquet")
+    members.limit(5).write.parquet(path)
+    assert exports.ingest_members(spark, str(tmp_path)).count() == 5
+    members.limit(50).write.mode("overwrite").parquet(path)
+    assert exports.ingest_members(spark, str(tmp_path)).count() == 50
