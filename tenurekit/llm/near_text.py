@@ -23,7 +23,7 @@ COMMON_WORDS = 50_000
 #: Bits of the filter that says which sets take part in a comparison (4 MB).
 FILTER_BITS = 1 << 25
 #: Cells of the coarse histogram behind the suffix filter.
-CELLS = 16
+CELLS = 128
 
 
 def _common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +137,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: tuple[int, int]
     def linked(pairs: DataFrame) -> DataFrame:
         """Of pairs(a, b), those whose whole sets are similar enough."""
         cells = nodes.select("key", "n", "cells")
-        apart = F.aggregate(F.zip_with("xc", "yc", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
         pairs = pairs.join(cells.toDF("a", "xn", "xc"), "a").join(cells.toDF("b", "yn", "yc"), "b")
-        pairs = stored(pairs.where((F.col("xn") + F.col("yn") - apart) * (num + den) >= 2 * num * (F.col("xn") + F.col("yn"))).select("a", "b"), "pairs")
+        pairs = stored(pairs.where(_may_share(num, den, "xc", "yc")).select("a", "b"), "pairs")
         return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(_similar(num, den)("x", "y")).select("a", "b")
 
     compared = _pairs(spots.where(~F.col("lead")), spots.where("lead"), num, den)
@@ -150,7 +149,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: tuple[int, int]
 
     rest = spots.where(~F.col("lead")).join(known.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     split = rest.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
-    rest = stored(rest.join(split, "gram", "left_semi"), "rest")
+    rest = stored(rest.join(split, "gram", "left_semi").join(nodes.select("key", "cells"), "key"), "rest")
     more = _pairs(rest, rest, num, den, apart=True).distinct().join(compared, ["a", "b"], "left_anti")
     roots = connected_components(links.union(stored(linked(more), "links"))).withColumnRenamed("node", "key")
 
@@ -163,15 +162,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: tuple[int, int]
 
 def _pairs(left: DataFrame, right: DataFrame, num: int, den: int, apart: bool = False) -> DataFrame:
     """Pairs (a < b) that share an n-gram of their rarest ones and pass the length and position filters."""
-    names = [c for c in ("key", "n", "pos", "root") if c in left.columns]
+    names = [c for c in ("key", "n", "pos", "root", "cells") if c in left.columns]
     x = left.select("gram", *(F.col(c).alias(f"x{c}") for c in names))
     y = right.select("gram", *(F.col(c).alias(f"y{c}") for c in names))
     near = (F.least("xn", "yn") * den >= F.greatest("xn", "yn") * num) & (F.least(F.col("xn") - F.col("xpos"), F.col("yn") - F.col("ypos")) * (num + den) >= num * (F.col("xn") + F.col("yn")))
     if apart:
-        near &= (F.col("xkey") < F.col("ykey")) & (F.col("xroot") != F.col("yroot"))
+        near = (F.col("xkey") < F.col("ykey")) & (F.col("xroot") != F.col("yroot")) & near & _may_share(num, den, "xcells", "ycells")
     return x.join(y, "gram").where(near & (F.col("xkey") != F.col("ykey"))).select(F.least("xkey", "ykey").alias("a"), F.greatest("xkey", "ykey").alias("b"))
 
 
+def _may_share(num: int, den: int, x: str, y: str) -> Column:
+    """Suffix filter: whether histograms of two sets, of ``xn`` and ``yn`` n-grams, allow enough common ones."""
+    apart = F.aggregate(F.zip_with(x, y, lambda a, b: F.abs(a - b)), F.lit(0), lambda s, v: s + v)
+    return (F.col("xn") + F.col("yn") - apart) * (num + den) >= 2 * num * (F.col("xn") + F.col("yn"))
+
+
 def _filter_of(keys: DataFrame) -> bytes:
     """A bitmap of FILTER_BITS bits with those of the keys set; the driver gets no more than that."""
     bit = F.pmod("key", F.lit(FILTER_BITS))
