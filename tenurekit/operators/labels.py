@@ -7,7 +7,7 @@ window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurekit.functions.dates import lit_date
@@ -53,12 +53,33 @@ def churn_by_gap(
     start) and its last day one before the earliest start after ``m+1`` (or the
     window end), so one aggregate per member decides the label.
     """
-    lo, m, hi = lit_date(month_start), lit_date(month_end), lit_date(window_end)
+    return _gap_labels(periods, [key], lit_date(month_start), lit_date(month_end), lit_date(window_end), min_gap)
+
+
+def monthly_churn_labels(periods: DataFrame, known_until: Column, min_gap: int = 30, key: str = "msno") -> DataFrame:
+    """The labels of :func:`churn_by_gap` for every month: ``(key, month, is_churn)``.
+
+    A month's label window ends 31 days after the month.  Months whose window
+    ends after ``known_until`` have no label yet.  Each period is repeated for
+    the few months whose window it touches, and one aggregate labels them all.
+    """
+    first = F.add_months(F.trunc("start_date", "month"), -2)
+    last = F.greatest(first, F.least(F.trunc("end_date", "month"), known_until))
+    months = periods.select("*", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    month_end = F.last_day("month")
+    window_end = F.date_add(month_end, 31)
+    touched = months.where((window_end <= known_until) & (window_end >= F.col("start_date")) & (F.col("month") <= F.col("end_date")))
+    return _gap_labels(touched, [key, "month"], F.col("month"), month_end, window_end, min_gap)
+
+
+def _gap_labels(periods: DataFrame, keys: list[str], lo: Column, m: Column, hi: Column, min_gap: int) -> DataFrame:
+    """Labels per ``keys`` for the month ``[lo, m]`` and the label window ``[lo, hi]``,
+    which are constants or derive from ``keys``."""
     m1 = F.date_add(m, 1)
     indet = F.col("is_indeterminate")
     s, e = F.col("start_date"), F.col("end_date")
     cover = ~indet & (s <= e)
-    per_member = periods.groupBy(key).agg(
+    per_member = periods.groupBy(*keys).agg(
         F.coalesce(F.bool_or(~indet & (s <= m) & (e >= lo)), F.lit(False)).alias("_in_month"),
         F.coalesce(F.bool_or(indet & (s <= hi) & (e >= lo)), F.lit(False)).alias("_indet"),
         F.coalesce(F.bool_or(cover & (s <= m) & (e >= m)), F.lit(False)).alias("_cov_m"),
@@ -69,7 +90,7 @@ def churn_by_gap(
     gap_start = F.greatest(F.coalesce(F.date_add(F.col("_before"), 1), lo), lo)
     gap_end = F.least(F.coalesce(F.date_sub(F.col("_after"), 1), hi), hi)
     churn = ~F.col("_cov_m") & ~F.col("_cov_m1") & (F.datediff(gap_end, gap_start) + 1 >= min_gap)
-    return per_member.where(F.col("_in_month") & ~F.col("_indet")).select(key, churn.alias("is_churn"))
+    return per_member.where(F.col("_in_month") & ~F.col("_indet")).select(*keys, churn.alias("is_churn"))
 
 
 def churn_by_renewal(
