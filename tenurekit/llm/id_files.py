@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -127,13 +128,43 @@ def read_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
     return [i if k else None for i, k in zip(ids.tolist(), known)], counts, np.concatenate(numbers) if numbers else np.empty(0, np.uint64)
 
 
+def _pieces(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct strings that can be encoded apart, the texts as positions among them, and each text's offset.
+
+    Byte-level tokenizers never join what lies on both sides of a lone space, and
+    put the space to what follows, so texts are cut before such spaces.
+    """
+    words, offsets = [], np.zeros(len(texts) + 1, np.int64)
+    for i, text in enumerate(texts):
+        words += text.split(b" ")
+        offsets[i + 1] = len(words)
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    codes, known = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary.cast(pa.string()).to_pylist()
+    opens = np.array([w != "" and not w[0].isspace() for w in known], bool)[codes]
+    closes = np.array([w != "" and not w[-1].isspace() for w in known], bool)[codes]
+    cut = np.concatenate([[True], opens[1:] & closes[:-1]])
+    cut[offsets[:-1]] = True
+    starts = np.flatnonzero(cut)
+    ends = np.append(starts[1:], len(words))
+    first = np.isin(starts, offsets[:-1], assume_unique=True)
+    place, pieces = codes[starts], [" " + w for w in known]
+    for i in np.flatnonzero(first | (ends - starts > 1)):
+        place[i] = len(pieces)
+        pieces.append(("" if first[i] else " ") + b" ".join(words[starts[i] : ends[i]]).decode())
+    used, place = np.unique(place, return_inverse=True)
+    return [pieces[i] for i in used], place, np.searchsorted(starts, offsets)
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """``(doc_id, ids)``: each text's token ids, as little-endian 32-bit integers, and the end id.
 
-    Null texts count as empty.  Words that the tokenizer's own splitter finds are
-    encoded once for each slice of documents.
+    Rows come in ascending order of ids, over all partitions; null ids are last and
+    repeated ones ordered by content.  Texts are sorted before they are encoded,
+    because Spark reads its input twice to find the ranges.  Null texts count as
+    empty.  Each distinct word is encoded once for each slice of documents.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    order = [F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -142,25 +173,30 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.encode_special_tokens = True
         for batch, texts in slices(batches, "text"):
+            pieces, place, offsets = _pieces(texts)
+            known = [e.ids for a in range(0, len(pieces), 10_000) for e in tokenizer.encode_batch_fast(pieces[a : a + 10_000], add_special_tokens=False)]
+            known.append([end_id])
+            sizes = np.fromiter(map(len, known), np.int64, len(known))
+            values, firsts = np.fromiter(chain.from_iterable(known), "<u4", int(sizes.sum())), np.cumsum(sizes) - sizes
             found = []
-            for start in range(0, len(texts), 100):
-                for e in tokenizer.encode_batch_fast([t.decode() for t in texts[start : start + 100]], add_special_tokens=False):
-                    found.append(np.array([*e.ids, end_id], "<u4").tobytes())
+            for a, b in zip(offsets, offsets[1:]):
+                own = np.append(place[a:b], len(known) - 1)
+                n = sizes[own]
+                found.append(values[np.repeat(firsts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, f"doc_id {kind}, ids binary")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    return texts.mapInArrow(encode, f"doc_id {kind}, ids binary")
 
 
 def write_id_files(tokens: DataFrame, folder: str, file_ids: int = FILE_IDS) -> DataFrame:
-    """Write ``tokens(doc_id, ids)`` in ascending order of ids and return the manifest.
+    """Write ``tokens(doc_id, ids)`` in the order of :func:`tokenized` and return the manifest.
 
     The manifest has a row per file: ``shard`` and ``part``, which order the files,
     ``file``, ``docs``, ``ids`` and ``start``, the number of token ids in all files
-    before it.  Null document ids come last; repeated ones are ordered by content.
-    An empty table writes no files.
+    before it.  An empty table writes no files.
     """
     make_folder(folder)
-    order = [F.col("doc_id").isNull(), "doc_id", F.xxhash64("ids")]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -184,8 +220,7 @@ def write_id_files(tokens: DataFrame, folder: str, file_ids: int = FILE_IDS) ->
         if docs:
             yield flush()
 
-    ranged = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = stored(ranged.mapInArrow(write, "shard long, part long, file string, docs long, ids long"), "manifest")
+    files = stored(tokens.mapInArrow(write, "shard long, part long, file string, docs long, ids long"), "manifest")
     before = Window.partitionBy(F.lit(0)).orderBy("shard", "part").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     return files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 

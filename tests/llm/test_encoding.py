@@ -58,6 +58,19 @@ def test_id_files_hold_documents_in_order(spark):
     assert sorted(ids for _, _, ids in found) == wanted
 
 
+def test_texts_encoded_by_words_equal_whole_ones(spark):
+    path = os.path.join(FOLDER, id_files.TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    parts = ["", " ", "  ", "\n", " \n ", "\t", "\u00a0", "\u3000", "'s", "it's", "a", "12", "é", "\u0301", "<|endoftext|>", "...", "word"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(300)] + [" ".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(300)]
+    found = id_files.tokenized(documents(spark, [(i, t, "a") for i, t in enumerate(texts)]), path).collect()
+    assert [r.doc_id for r in found] == list(range(len(texts)))
+    for row in found:
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, 2]
+
+
 def test_id_file_digests(spark):
     found = id_files.id_file_digests(documents(spark, [(3, None, "a"), (1, "", "a")]), FOLDER).orderBy("doc_id").collect()
     crc = zlib.crc32(np.array([2], "<u4").tobytes())
