@@ -106,11 +106,13 @@ def impute_plan_days(tx: DataFrame, lookup: DataFrame) -> DataFrame:
     to the lookup's list price; ``imputed`` marks filled rows.
 
     The lookup has one row per price, so each input row yields one output row.
-    It is a small dimension; adaptive execution broadcasts it once its runtime
-    size is known to be under the broadcast threshold.
+    Rows that need no filling get a key of their own instead of their price, so
+    that a common price doesn't gather them in one task.
     """
     lk = lookup.select(F.col("list_price").alias("_lk_price"), F.col("plan_days").alias("_lk_days"))
-    cond = (F.col("plan_days") == 0) & (F.col("actual_paid") == F.col("_lk_price"))
+    unfilled = F.coalesce(F.col("plan_days") == 0, F.lit(False))
+    price = F.when(unfilled, F.col("actual_paid").cast("long")).otherwise(F.xxhash64("msno", "trans_date", "exp_date"))
+    cond = (price == F.col("_lk_price").cast("long")) & unfilled
     joined = tx.join(lk, cond, "left")
     cols = [c for c in tx.columns]
     return joined.select(

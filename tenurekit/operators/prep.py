@@ -349,20 +349,27 @@ def standardize_wide(rows: DataFrame, moments: dict) -> DataFrame:
     return rows.select(*out)
 
 
+#: Shares that the members are dealt into when they meet the levels of each column.
+LEVEL_SHARES = 256
+
+
 def one_hot_levels(rows: DataFrame, cols: list[str], train_filter) -> DataFrame:
     """Indicators per (member, column, training level), null a level 'null'.
 
     Levels come from training rows; each member's long ``(column, value)`` rows
-    join the level table on the column (a small dimension), so a test value unseen
-    in training gives 0 for every level.
+    join the level table on the column, so a test value unseen in training gives 0
+    for every level.  Members are dealt into shares, each with its own copy of the
+    levels, because the few column names alone would fill only a few tasks.
     """
+    share = F.pmod(F.xxhash64(KEY), F.lit(LEVEL_SHARES)).cast("int")
     long = rows.select(
         KEY,
         "split",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _level(c).alias("value")) for c in cols])).alias("kv"),
     ).select(KEY, "split", "kv.*")
     levels = long.where(train_filter).select("column_name", F.col("value").alias("level")).distinct()
-    joined = long.join(levels, "column_name", "inner")
+    levels = levels.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(LEVEL_SHARES - 1))))
+    joined = long.withColumn("share", share).join(levels, ["column_name", "share"], "inner")
     return joined.select(
         KEY, "column_name", "level", (F.col("value") == F.col("level")).cast("int").alias("indicator")
     )

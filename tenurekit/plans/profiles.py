@@ -320,18 +320,20 @@ def inactive_periods(spark: SparkSession, folder: str) -> DataFrame:
 def activity_in_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Listening inside each inactive span.
 
-    The logs are shrunk to the cohort and to the (member, day) grain.  A
+    The logs are shrunk to the (member, day) grain before they meet the cohort, so
+    that a member with very many rows doesn't fill one task.  A
     member's spans are disjoint, so a day can only lie in the latest span that
     starts on or before it: a window over the member's span and day rows (a
     forward as-of match, bounded by the calendar) gives each day its span
     without pairing every span with every day.
     """
     spans = inactive_periods(spark, folder).select("msno", "gap_start", "gap_end")
-    logs = C.user_logs(spark, folder).join(spans.select("msno").distinct(), "msno", "left_semi")
     days = (
-        logs.dropDuplicates()
+        C.user_logs(spark, folder)
+        .dropDuplicates()
         .groupBy("msno", "log_date")
         .agg(F.sum(sum(F.col(c).cast("long") for c in PLAY_COLUMNS)).alias("plays"))
+        .join(spans.select("msno").distinct(), "msno", "left_semi")
     )
     marks = spans.select(
         "msno", F.col("gap_start").alias("d"), F.lit(0).alias("_kind"), F.struct("gap_start", "gap_end").alias("_span"),

@@ -91,3 +91,10 @@ def test_logistic_beats_majority_on_held_out_rows(spark):
     assert m.accuracy > majority
     area = evaluation.auc(scored.withColumn("label", F.col("y"))).collect()[0].auc
     assert area > 0.7
+
+
+def test_one_hot_levels_mark_each_members_own_level(spark):
+    rows = spark.createDataFrame([("a", "train", "x", 1), ("b", "train", None, 1), ("c", "test", "new", 2), ("d", "test", "x", 1)], "msno string, split string, kind string, n int")
+    found = {(r.msno, r.column_name, r.level): r.indicator for r in prep.one_hot_levels(rows, ["kind", "n"], "split = 'train'").collect()}
+    own = {("a", "kind", "x"), ("b", "kind", "null"), ("d", "kind", "x"), ("a", "n", "1"), ("b", "n", "1"), ("d", "n", "1")}
+    assert found == {(m, c, v): int((m, c, v) in own) for m in "abcd" for c, v in [("kind", "x"), ("kind", "null"), ("n", "1")]}
