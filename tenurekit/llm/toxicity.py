@@ -127,6 +127,12 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose score is below 0.5, with all their columns."""
-    score = toxicity_score(docs, toxicity_model(docs, labels))
+    """The documents whose score is below 0.5, with all their columns.
+
+    All documents stay if the model has learned nothing, as without labelled ones.
+    """
+    model = toxicity_model(docs, labels)
+    if model[0] == 0 and not len(model[1]):
+        return docs
+    score = toxicity_score(docs, model)
     return docs.where(score(F.col("text").cast("string")) < 0.5)

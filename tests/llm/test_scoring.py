@@ -48,6 +48,7 @@ def test_toxicity_of_held_out_documents(spark):
     assert len(held) > 50 and all(r.predicted == (r.doc_id % 4 == 0) for r in held)
     assert all(0 <= r.score <= 1 for r in found) and len(found) == 399 + 4
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
+    assert toxicity.without_toxic(docs, labels).count() < toxicity.without_toxic(docs, labels.limit(0)).count() == 399
     assert {r.score for r in toxicity.toxicity(docs, labels.limit(0)).collect()} == {0.5}
     assert toxicity.toxicity(docs.limit(0), labels).count() == 0
 
