@@ -1,7 +1,7 @@
 """The operators applied to whole tables in a folder.
 
-Each takes a session and the folder with ``documents``, ``embeddings``, ``pages``
-and ``labels``.  The folder with the public tokenizers comes from TOKENIZER_DIR.
+Each takes a session and the folder with ``documents``, ``embeddings``, ``pages``,
+``benchmark`` and ``labels``.  The folder with the public tokenizers comes from TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenurekit.llm import byte_bpe, id_files, lattice_lm, line_dedup, mixing, near_text, near_vectors, nearest, toxicity, warc
+from tenurekit.llm import byte_bpe, id_files, importance, lattice_lm, line_dedup, mixing, near_text, near_vectors, nearest, prefix_bpe, source_audit, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,15 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return id_files.id_file_digests(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return importance.drawn(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def prefix_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return prefix_bpe.text_digests(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], prefix_bpe.TOKENIZER_FILE))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    return source_audit.divergence(_table(spark, folder, "documents"))

@@ -8,7 +8,7 @@ from rows import documents, odd_documents
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenurekit.llm import byte_bpe, id_files
+from tenurekit.llm import byte_bpe, id_files, prefix_bpe
 from tenurekit.llm.common import new_folder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -76,3 +76,27 @@ def test_id_file_digests(spark):
     crc = zlib.crc32(np.array([2], "<u4").tobytes())
     assert [tuple(r) for r in found] == [(1, 0, 1, crc), (3, 1, 1, crc)]
     assert id_files.id_file_digests(odd_documents(spark).where(F.lit(False)), FOLDER).count() == 0
+
+
+def test_prefix_encoding_equals_the_library(spark):
+    path = os.path.join(FOLDER, prefix_bpe.TOKENIZER_FILE)
+    library = Tokenizer.from_file(path)
+    parts = ["", " ", "  ", "\n", "\t", "　", "'s", "it's", "a", "aaaa", "12", "é", "́", "<|endoftext|>", "...", "word", "🙂", "-" * 70, "xyz" * 300]
+    rng = np.random.default_rng(7)
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(400)] + [None, "<|endoftext|>", "q" * 50_000]
+    rows = documents(spark, [(i, t, "a") for i, t in enumerate(texts)])
+    found = prefix_bpe.decode(prefix_bpe.encode(rows, path), path).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.ids == ids
+        assert row.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_prefix_encoding_of_odd_tables(spark):
+    path = os.path.join(FOLDER, prefix_bpe.TOKENIZER_FILE)
+    assert prefix_bpe.text_digests(odd_documents(spark), path).count() == odd_documents(spark).count()
+    assert prefix_bpe.text_digests(odd_documents(spark).where(F.lit(False)), path).count() == 0
+    broken = spark.createDataFrame([(1, [163]), (2, None), (3, [])], "doc_id long, ids array<int>")
+    texts = {r.doc_id: r.decoded for r in prefix_bpe.decode(broken, path).collect()}
+    assert texts == {1: Tokenizer.from_file(path).decode([163]), 2: "", 3: ""}
