@@ -25,12 +25,15 @@ def _starts(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
     return periods.groupBy(key, F.col(start).alias("s")).agg(F.max(end).alias("e"))
 
 
-def merge_intervals(periods: DataFrame, key: str = "msno", start: str = "start_date", end: str = "end_date") -> DataFrame:
-    """Maximal covered intervals per member; overlapping or adjacent intervals join."""
+def merge_intervals(periods: DataFrame, key: str = "msno", start: str = "start_date", end: str = "end_date", max_gap: int = 0) -> DataFrame:
+    """Maximal covered intervals per member; overlapping or adjacent intervals join.
+
+    So do intervals with at most ``max_gap`` days between them.
+    """
     starts = _starts(periods.where(F.col(start) <= F.col(end)), key, start, end)
     w = Window.partitionBy(key).orderBy("s")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = starts.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > F.date_add(prev_end, 1)), 1).otherwise(0))
+    starts = starts.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > F.date_add(prev_end, 1 + max_gap)), 1).otherwise(0))
     starts = starts.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return starts.groupBy(key, "_grp").agg(F.min("s").alias(start), F.max("e").alias(end)).drop("_grp")
 

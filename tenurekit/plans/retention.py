@@ -29,10 +29,10 @@ def _latest_transaction(tx: DataFrame) -> Column:
     return F.lit(tx.agg(F.max("trans_date")).first()[0]).cast("date")
 
 
-def monthly_churn_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Churn rate of every month in which periods end and whose outcome is known.
+def monthly_labels(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``(msno, month, is_churn)`` of every eligible member, stored as Parquet, and the months.
 
-    The label of each member and month is stored as Parquet first."""
+    The months are those in which periods end and whose outcome is known."""
     typed, _, per = billing.period_stages(spark, folder)
     known_until = F.last_day(_latest_transaction(typed))
     ends = per.where(~F.col("is_indeterminate")).select(F.trunc("end_date", "month").alias("month")).distinct()
@@ -41,6 +41,12 @@ def monthly_churn_rates(spark: SparkSession, folder: str) -> DataFrame:
     labelled = workspace.stage(
         spark, f"{root}/labels", lambda: labels.monthly_churn_labels(per, known_until).join(ends, "month", "left_semi").select("msno", "month", "is_churn")
     )
+    return labelled, ends
+
+
+def monthly_churn_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate of every month in which periods end and whose outcome is known."""
+    labelled, ends = monthly_labels(spark, folder)
     counts = labelled.groupBy("month").agg(F.count(F.lit(1)).alias("members"), F.count_if("is_churn").alias("churned"))
     return ends.join(counts, "month", "left").select(
         "month",

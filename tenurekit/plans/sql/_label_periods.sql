@@ -15,7 +15,8 @@ lk AS (
 ),
 imp AS (
     SELECT k.msno, k.is_cancel, k.trans_date, k.exp_date, k.list_price,
-           CASE WHEN k.plan_days = 0 AND lk.lk_days IS NOT NULL THEN lk.lk_days ELSE k.plan_days END AS plan_days
+           CASE WHEN k.plan_days = 0 AND lk.lk_days IS NOT NULL THEN lk.lk_days ELSE k.plan_days END AS plan_days,
+           {'paid': k.actual_paid, 'method': k.pay_method, 'renews': k.auto_renew, 'expires': k.exp_date, 'days': k.plan_days} AS terms
     FROM tx k LEFT JOIN lk ON k.plan_days = 0 AND k.actual_paid = lk.lk_price
     WHERE k.msno NOT IN (SELECT msno FROM bad)
 ),
@@ -28,12 +29,12 @@ md AS (
 xs AS (SELECT *, exp_date - dd + 1 AS xd FROM md),
 ys AS (SELECT *, CAST(xd - to_months(mm) AS DATE) AS yd FROM xs),
 started AS (
-    SELECT msno, is_cancel, trans_date, exp_date, plan_days, list_price,
+    SELECT msno, is_cancel, trans_date, exp_date, plan_days, list_price, terms,
            CASE WHEN plan_days = 0 THEN NULL WHEN day(yd) < day(xd) THEN yd + 1 ELSE yd END AS st
     FROM ys
 ),
 corrected AS (
-    SELECT msno, is_cancel, trans_date, plan_days, list_price,
+    SELECT msno, is_cancel, trans_date, plan_days, list_price, terms,
            CASE WHEN is_cancel THEN NULL WHEN trans_date <= st THEN st ELSE trans_date END AS cs,
            CASE WHEN is_cancel THEN greatest(exp_date, trans_date) ELSE exp_date END AS ce
     FROM started
@@ -60,10 +61,10 @@ purchases AS (
 periods AS (
     SELECT p.msno, p.cs AS start_date,
            CASE WHEN p.seg_day IS NULL OR k.cut IS NULL THEN p.ce ELSE least(p.ce, k.cut - 1) END AS end_date,
-           FALSE AS is_indeterminate, p.plan_days, p.list_price
+           FALSE AS is_indeterminate, p.plan_days, p.list_price, p.trans_date, p.terms
     FROM purchases p LEFT JOIN cuts k ON k.msno = p.msno AND k.day = p.seg_day
     WHERE p.seg_day IS NULL OR (p.trans_date < p.seg_day AND (k.cut IS NULL OR p.cs < k.cut))
     UNION ALL
-    SELECT msno, greatest(c + 1, s) AS start_date, e AS end_date, TRUE AS is_indeterminate, NULL, NULL
+    SELECT msno, greatest(c + 1, s) AS start_date, e AS end_date, TRUE AS is_indeterminate, NULL, NULL, NULL, NULL
     FROM cuts WHERE s IS NOT NULL AND c < e
 )

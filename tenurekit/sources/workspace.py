@@ -98,9 +98,11 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def stage(spark: SparkSession, path: str, build, fmt: str = "parquet", partition_by=None) -> DataFrame:
+def stage(spark: SparkSession, path: str, build, fmt: str = "parquet", partition_by=None, schema=None) -> DataFrame:
     """Return the stage table at ``path``, computing and writing it first if unfinished.
 
+    Give the ``schema`` of tables that are partitioned and may be empty: no file then says it.
+
     ``build`` is a zero-argument callable returning the DataFrame to store.
     Writing goes through Spark's commit protocol, so a stopped write leaves no
     ``_SUCCESS`` marker and is redone in full on the next run.
@@ -110,4 +112,5 @@ def stage(spark: SparkSession, path: str, build, fmt: str = "parquet", partition
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-    return spark.read.format(fmt).load(path)
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(path)
