@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurekit.functions.dates import parse_yyyymmdd
-from tenurekit.sources import schemas
+from tenurekit.sources import schemas, workspace
+
+#: Number of each transaction release, by table.
+RELEASES = {"transactions": 1, "transactions_v2": 2}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,25 +25,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read one raw input table with its declared schema.
+def typed_name(name: str) -> str:
+    """What a table is called in folders that hold it typed instead of raw."""
+    return f"{name}.typed"
 
-    ``fmt`` may be any Spark source (``parquet``, ``csv``, ``json``...); for CSV
-    pass ``header``/``sep`` in ``options``.
-    """
-    path = table_path(folder, name) if fmt == "parquet" else f"{folder.rstrip('/')}/{name}"
-    return spark.read.schema(schemas.RAW_SCHEMAS[name]).options(**options).format(fmt).load(path)
 
+def stored_typed(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The typed table ``name`` if the folder has it."""
+    path = table_path(folder, typed_name(name))
+    return spark.read.schema(schemas.TYPED_SCHEMAS[name]).parquet(path) if name in schemas.TYPED_SCHEMAS and workspace.is_finished(spark, path) else None
 
-def read_sources(spark: SparkSession, sources) -> list[DataFrame]:
-    """Load a list of ``(path, format)`` pairs, each with format-appropriate defaults."""
-    frames = []
-    for path, fmt in sources:
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = reader.option("header", True).option("inferSchema", True)
-        frames.append(reader.load(path))
-    return frames
+
+def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one raw input table with its declared schema.
+
+    Of a table that the folder holds typed, the raw form: dates and flags as integers.
+    """
+    if (typed := stored_typed(spark, folder, name)) is None:
+        return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(table_path(folder, name))
+    raw = []
+    for field, source in zip(schemas.RAW_SCHEMAS[name].fields, typed.columns):
+        value = F.date_format(source, "yyyyMMdd") if typed.schema[source].dataType.typeName() == "date" else F.col(source)
+        raw.append(value.cast(field.dataType).alias(field.name))
+    return typed.select(*raw)
 
 
 def _flag(col: str) -> Column:
@@ -88,8 +95,14 @@ def type_transactions(raw: DataFrame, release: int) -> Typed:
 
 def typed_transactions(spark: SparkSession, folder: str, releases=(1, 2)) -> Typed:
     """Typed transactions of the chosen releases (1 = ``transactions``, 2 = ``transactions_v2``)."""
-    names = {1: "transactions", 2: "transactions_v2"}
-    parts = [type_transactions(read_raw(spark, folder, names[r]), r) for r in releases]
+    names = {number: name for name, number in RELEASES.items()}
+    parts = []
+    for r in releases:
+        if (rows := stored_typed(spark, folder, names[r])) is None:
+            parts.append(type_transactions(read_raw(spark, folder, names[r]), r))
+        else:
+            none = spark.createDataFrame([], schemas.RAW_TRANSACTIONS).withColumn("release", F.lit(r))
+            parts.append(Typed(rows, none))
     rows, quarantine = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part.rows)
@@ -157,8 +170,3 @@ def cohort_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Distinct member ids of a cohort list: the trimmed second field of each line."""
     msno = F.regexp_replace(F.get(F.split(F.col(line_col), r"\|", 3), 1), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     return lines.select(msno.alias("msno")).where(F.col("msno").isNotNull() & (F.col("msno") != "")).distinct()
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file or folder as a single ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")

@@ -111,6 +111,9 @@ USER_LOGS = _struct(
 
 USER_LOG_COLUMNS = [f.name for f in USER_LOGS.fields]
 
+# Tables that a folder may hold typed; columns are in the order of the raw ones.
+TYPED_SCHEMAS = {"transactions": TRANSACTIONS, "transactions_v2": TRANSACTIONS, "members": MEMBERS, "user_logs": USER_LOGS}
+
 # Effective subscription periods.
 PERIODS = _struct(
     ("msno", StringType()),
