@@ -13,6 +13,7 @@ carrying the CRC of the first on over the second.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -47,26 +48,48 @@ def _coded(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+@lru_cache(1 << 10)
+def _carried(length: int) -> np.ndarray:
+    """What ``length`` more bytes make of each byte of a CRC, as four tables.
+
+    A CRC is linear: the tables' entries, combined by exclusive or with the CRC of the
+    bytes themselves, give that of the whole.
+    """
+    more = bytes(length)
+    zero = crc32(more)
+    tables = np.zeros((4, 256), np.uint32)
+    for bit in range(32):
+        half = 1 << bit % 8
+        tables[bit // 8, half : 2 * half] = tables[bit // 8, :half] ^ (crc32(more, 1 << bit) ^ zero)
+    return tables
+
+
 def run_buckets(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
     """The row and the bucket of every run of one to three words of ``texts``; null texts have none."""
     lists = pc.split_pattern_regex(pc.ascii_lower(texts.fill_null("")), BETWEEN_WORDS)
-    words, rows = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy().astype(np.int64)
+    words, rows = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy().astype(np.int32)
     full = pc.greater(pc.binary_length(words), 0)
     rows = rows[full.to_numpy(zero_copy_only=False)]
     distinct, codes = _coded(words.filter(full))
+    if not len(codes):
+        return rows, codes
     distinct = distinct.cast(pa.binary()).to_pylist()
-    tails = [b" " + w for w in distinct]
-    sums = np.fromiter(map(crc32, distinct), np.int64, len(distinct))
-    found_rows, found, runs = [rows], [sums[codes] % buckets], codes
+    sums = np.fromiter(map(crc32, distinct), np.uint32, len(distinct))
+    tails = np.fromiter((crc32(b" " + w) for w in distinct), np.uint32, len(distinct))
+    lengths, length_of = np.unique(np.fromiter(map(len, distinct), np.int64, len(distinct)), return_inverse=True)
+    carried = np.stack([_carried(int(n) + 1) for n in lengths])
+    found_rows, found, runs = [rows], [(sums % buckets)[codes]], codes
     for length in range(2, LONGEST_RUN + 1):
         # A run is followed by the word ``length - 1`` places on, if that is in the same text.
         inside = rows[length - 1 :] == rows[: max(len(rows) - length + 1, 0)]
-        pairs = runs[: len(inside)] * len(tails) + codes[length - 1 :]
-        pairs, runs = _coded(pa.array(pairs))
-        pairs = pairs.to_numpy()
-        sums = np.fromiter(map(crc32, map(tails.__getitem__, (pairs % max(len(tails), 1)).tolist()), sums[pairs // max(len(tails), 1)].tolist()), np.int64, len(pairs))
+        pairs, runs = _coded(pa.array(runs[: len(inside)] * len(distinct) + codes[length - 1 :]))
+        before, last = np.divmod(pairs.to_numpy(), len(distinct))
+        before, by_length = sums[before], length_of[last]
+        sums = tails[last]
+        for k in range(4):
+            sums ^= carried[by_length, k, before >> np.uint32(8 * k) & np.uint32(255)]
         found_rows.append(rows[: len(inside)][inside])
-        found.append((sums[runs] % buckets)[inside])
+        found.append((sums % buckets)[runs[inside]])
     return np.concatenate(found_rows), np.concatenate(found)
 
 

@@ -10,9 +10,9 @@ grows with a word's length, not with its square.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,8 +25,10 @@ from tenurekit.llm.byte_bpe import PATTERN
 from tenurekit.llm.common import slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Distinct words, and pairs of tokens, whose result a task remembers.
-REMEMBERED = 1 << 17
+#: Pairs of tokens whose test, and words whose tokens, a task remembers, about.
+REMEMBERED = 1 << 18
+#: Instead of a prefix's last token: none is known yet; there is nothing before the word.
+NONE, START = -1, -2
 #: Rows that are handed on at a time.
 ROWS = 2000
 
@@ -73,8 +75,7 @@ class Vocabulary:
         self.ending.make_automaton()
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = {i: raw(name) for name, i in model["vocab"].items()} | {i: t.encode() for t, i in self.added.items()}
-        self.apart = lru_cache(REMEMBERED)(self._apart)
-        self.encode_word = lru_cache(REMEMBERED)(self._encode_word)
+        self.may_follow: dict[int, bool] = {}
 
     def _apart(self, left: int, right: int) -> bool:
         """Whether merges leave a boundary between two tokens that stand side by side.
@@ -94,19 +95,30 @@ class Vocabulary:
                 until, left = left, self.parts[left][1]
         return False
 
-    def _encode_word(self, word: bytes) -> list[int]:
+    def encode_word(self, word: bytes) -> list[int]:
         if found := self.whole.get(word):  # the longest token at the end, with nothing before it
             return found
-        last = [-1] * (len(word) + 1)
+        sizes, follows = self.sizes, self.may_follow
+        last = [NONE] * len(word) + [START]  # the last place stands for what is before the word, too
         for end, token in self.ending.iter(word.decode("latin-1")):
-            if last[end + 1] < 0:
-                before = end + 1 - self.sizes[token]
-                if not before or last[before] >= 0 and self.apart(last[before], token):
-                    last[end + 1] = token
-        found, end = [], len(word)
-        while end:
+            if last[end] != NONE:
+                continue
+            before = last[end - sizes[token]]
+            if before >= 0:
+                pair = before << 32 | token
+                fits = follows.get(pair)
+                if fits is None:
+                    if len(follows) >= REMEMBERED:
+                        follows.clear()
+                    fits = follows[pair] = self._apart(before, token)
+                if fits:
+                    last[end] = token
+            elif before == START:
+                last[end] = token
+        found, end = [], len(word) - 1
+        while end >= 0:
             found.append(self.ids[last[end]])
-            end -= self.sizes[last[end]]
+            end -= sizes[last[end]]
         return found[::-1]
 
 
@@ -120,6 +132,58 @@ def _read(path: str) -> str:
         return file.read()
 
 
+class _Words(dict):
+    """Numbers of the words met so far; a new one is encoded when it is first looked up.
+
+    An added token is looked up as a tuple, as it isn't a word.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.ids, self.ends = vocabulary, array("i"), array("q", [0])
+
+    def __missing__(self, word: str | tuple[str]) -> int:
+        self.ids.extend(self.vocabulary.encode_word(word.encode()) if isinstance(word, str) else [self.vocabulary.added[word[0]]])
+        self.ends.append(len(self.ids))
+        number = self[word] = len(self)
+        return number
+
+
+def _encoded(spec: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary = _vocabulary(spec)
+    words_of = regex.compile(PATTERN).findall
+    added = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.added, key=len, reverse=True))) + ")") if vocabulary.added else None
+    words = _Words(vocabulary)
+    for batch, texts in slices(batches, "text"):
+        if len(words) > REMEMBERED:
+            words = _Words(vocabulary)
+        codes, offsets = array("i"), array("q", [0])
+        for text in texts:
+            text = text.decode("utf-8", "replace")
+            for i, part in enumerate(added.split(text) if added and added.search(text) else [text]):
+                codes.extend(map(words.__getitem__, [(part,)] if i % 2 else words_of(part)))
+            offsets.append(len(codes))
+        values, bounds = np.array(words.ids, np.int32), np.array(words.ends)
+        sizes = np.diff(bounds)
+        for a in range(0, len(texts), ROWS):
+            ends = np.array(offsets[a : a + ROWS + 1])
+            own = np.array(codes[ends[0] : ends[-1]], np.int64)
+            upto = np.concatenate([[0], np.cumsum(sizes[own])])
+            at = np.repeat(bounds[own] - upto[:-1], sizes[own]) + np.arange(upto[-1])
+            ids = pa.ListArray.from_arrays(pa.array(upto[ends - ends[0]], pa.int32()), pa.array(values[at]))
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, ROWS), ids], ["id", "ids"])
+
+
+def _decoded(spec: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    piece = _vocabulary(spec).bytes_of.__getitem__
+    for batch in batches:
+        for a in range(0, batch.num_rows, ROWS):
+            part = batch.slice(a, ROWS)
+            lists = part.column("ids").fill_null(pa.scalar([], part.column("ids").type))
+            flat, ends = lists.flatten().to_numpy(), np.cumsum(pa.compute.list_value_length(lists).to_numpy())
+            texts = [b"".join(map(piece, ids.tolist())).decode("utf-8", "replace") for ids in np.split(flat, ends[:-1])]
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("ids"), pa.array(texts, pa.string())], ["id", "ids", "decoded"])
+
+
 def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, ids)`` of every row: the token ids of its whole text.
 
@@ -128,49 +192,9 @@ def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text
     row each; an empty table gives an empty result; other columns are ignored.
     """
     spec = _read(tokenizer_path)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(spec)
-        words_of = regex.compile(PATTERN).findall
-        added = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.added, key=len, reverse=True))) + ")") if vocabulary.added else None
-        for batch, texts in slices(batches, "text"):
-            places: dict[str, int] = {}
-            known: list[list[int]] = []
-            codes, offsets = [], [0]
-
-            def place(word: str) -> int:
-                if (at := places.get(word)) is None:
-                    at = places[word] = len(known)
-                    known.append(vocabulary.encode_word(word.encode()))
-                return at
-
-            for text in texts:
-                text = text.decode("utf-8", "replace")
-                parts = added.split(text) if added and added.search(text) else [text]
-                own = []
-                for i, part in enumerate(parts):
-                    if i % 2:  # an added token, which isn't a word; tuples can't be words either
-                        if (part,) not in places:
-                            places[(part,)] = len(known)
-                            known.append([vocabulary.added[part]])
-                        own.append(places[(part,)])
-                    else:
-                        own += map(place, words_of(part))
-                codes.append(np.array(own, np.int32))
-                offsets.append(offsets[-1] + len(own))
-            sizes = np.fromiter(map(len, known), np.int64, len(known))
-            values, firsts = np.fromiter(chain.from_iterable(known), np.int32, int(sizes.sum())), np.cumsum(sizes) - sizes
-            for a in range(0, len(codes), ROWS):
-                own = np.concatenate(codes[a : a + ROWS])
-                ends = np.concatenate([[0], np.cumsum(sizes[own])])
-                at = np.repeat(firsts[own] - ends[:-1], sizes[own]) + np.arange(ends[-1])
-                bounds = np.array(offsets[a : a + ROWS + 1]) - offsets[a]
-                ids = pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values[at]))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, ROWS), ids], ["id", "ids"])
-
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+    return texts.mapInArrow(lambda batches: _encoded(spec, batches), f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
 def decode(tokens: DataFrame, tokenizer_path: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
@@ -180,20 +204,9 @@ def decode(tokens: DataFrame, tokenizer_path: str, id_column: str = "doc_id", id
     empty text; an id that the file doesn't have fails.
     """
     spec = _read(tokenizer_path)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = _vocabulary(spec).bytes_of.__getitem__
-        for batch in batches:
-            for a in range(0, batch.num_rows, ROWS):
-                part = batch.slice(a, ROWS)
-                lists = part.column("ids").fill_null(pa.scalar([], part.column("ids").type))
-                flat, ends = lists.flatten().to_numpy(), np.cumsum(pa.compute.list_value_length(lists).to_numpy())
-                texts = [b"".join(map(piece, ids.tolist())).decode("utf-8", "replace") for ids in np.split(flat, ends[:-1])]
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("ids"), pa.array(texts, pa.string())], ["id", "ids", "decoded"])
-
     kind = tokens.schema[id_column].dataType.simpleString()
     rows = tokens.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(lambda batches: _decoded(spec, batches), f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_column)
 
 
 def text_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
