@@ -24,6 +24,8 @@ from tenurekit.operators import evaluation
 from tenurekit.sources import workspace
 
 KEY = "msno"
+#: A standard error from which a logistic coefficient counts as not estimated.
+LARGEST_ERROR = 1000.0
 
 
 def assemble(df: DataFrame, cols: list[str], label: str, out: str = "features") -> DataFrame:
@@ -90,8 +92,10 @@ def importance_table(spark, model, cols: list[str], top: int | None = None) -> D
 
 
 def fit_logistic(train: DataFrame, cols: list[str], label: str):
-    """Unpenalised binomial GLM by iteratively reweighted least squares."""
+    """Unpenalised binomial GLM by iteratively reweighted least squares; None without complete rows."""
     data = assemble(train, cols, label)
+    if data.isEmpty():
+        return None
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", featuresCol="features", labelCol="label_num", maxIter=50, regParam=0.0
     )
@@ -99,8 +103,15 @@ def fit_logistic(train: DataFrame, cols: list[str], label: str):
 
 
 def coefficient_table(spark, model, cols: list[str]) -> DataFrame:
-    """``(term, coefficient, std_error, p_value)`` with the intercept first; empty when
-    the fit has no finite estimate."""
+    """``(term, coefficient, std_error, p_value)`` with the intercept first, for features of unit variance.
+
+    Empty when there is no finite estimate: without rows, with one class only, or when
+    some combination of features tells a class apart.  Coefficients then grow until the
+    fit stops, and the rows say next to nothing on them: standard errors explode.
+    """
+    schema = "term string, coefficient double, std_error double, p_value double"
+    if model is None:
+        return spark.createDataFrame([], schema)
     summary = model.summary
     coefs = [float(model.intercept)] + [float(v) for v in model.coefficients]
     try:
@@ -113,10 +124,10 @@ def coefficient_table(spark, model, cols: list[str]) -> DataFrame:
     pvs = [pvs[-1]] + pvs[:-1]
     terms = ["intercept"] + list(cols)
     rows = [(t, c, float(s) if s is not None else None, float(p) if p is not None else None) for t, c, s, p in zip(terms, coefs, ses, pvs)]
-    separated = summary.deviance <= 1e-6 * summary.nullDeviance  # coefficients grow without end
-    if separated or not all(math.isfinite(c) for c in coefs) or any(s is not None and not math.isfinite(s) for _, _, s, _ in rows):
+    separated = not summary.nullDeviance > 1e-9 or summary.deviance <= 1e-6 * summary.nullDeviance
+    if separated or not all(math.isfinite(c) for c in coefs) or any(s is not None and not s < LARGEST_ERROR for _, _, s, _ in rows):
         rows = []
-    return spark.createDataFrame(rows, "term string, coefficient double, std_error double, p_value double")
+    return spark.createDataFrame(rows, schema)
 
 
 def logistic_scores(model, rows: DataFrame, cols: list[str], label: str) -> DataFrame:

@@ -45,7 +45,9 @@ def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
         tagged = part if tagged is None else tagged.unionByName(part)
     both = sources["transactions"].unionByName(sources["transactions_v2"]).select(F.lit("all_transactions").alias("source"), "msno")
     tagged = tagged.unionByName(both)
-    return tagged.where(F.col("msno").isNotNull()).distinct().groupBy("source").agg(F.count(F.lit(1)).alias("members"))
+    counts = tagged.where(F.col("msno").isNotNull()).distinct().groupBy("source").agg(F.count(F.lit(1)).alias("members"))
+    names = spark.createDataFrame([(name,) for name in (*sources, "all_transactions")], "source string")
+    return names.join(counts, "source", "left").select("source", F.coalesce("members", F.lit(0)).alias("members"))
 
 
 def category_value_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,3 +98,17 @@ def test_one_hot_levels_mark_each_members_own_level(spark):
     found = {(r.msno, r.column_name, r.level): r.indicator for r in prep.one_hot_levels(rows, ["kind", "n"], "split = 'train'").collect()}
     own = {("a", "kind", "x"), ("b", "kind", "null"), ("d", "kind", "x"), ("a", "n", "1"), ("b", "n", "1"), ("d", "n", "1")}
     assert found == {(m, c, v): int((m, c, v) in own) for m in "abcd" for c, v in [("kind", "x"), ("kind", "null"), ("n", "1")]}
+
+
+@pytest.mark.parametrize("kind", ["part", "one class", "none complete", "empty"])
+def test_no_coefficients_without_a_finite_estimate(spark, kind):
+    # In "part", the second feature's high value always means churn.
+    rows = [(float(i % 7) - 3, float(i % 5 == 0) * 2 - 0.4, i % 5 == 0 or i % 3 == 0) for i in range(300)]
+    if kind == "one class":
+        rows = [(a, b, False) for a, b, _ in rows]
+    if kind == "none complete":
+        rows = [(a, None, y) for a, _, y in rows]
+    frame = spark.createDataFrame(rows if kind != "empty" else [], "a double, b double, y boolean")
+    assert models.coefficient_table(spark, models.fit_logistic(frame, ["a", "b"], "y"), ["a", "b"]).count() == 0
+    mixed = spark.createDataFrame([(float(i % 7) - 3, float(i % 5) - 2, i * 7 % 11 < 4) for i in range(300)], "a double, b double, y boolean")
+    assert models.coefficient_table(spark, models.fit_logistic(mixed, ["a", "b"], "y"), ["a", "b"]).count() == 3
