@@ -130,3 +130,34 @@ def auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFr
         n.cast("long").alias("negatives"),
         F.when((p > 0) & (n > 0), F.col("w") / (p * n)).alias("auc"),
     )
+
+
+def metrics_by(scored: DataFrame, keys: list[str], score: str = "score", label: str = "label", threshold: float = 0.5, buckets: int = 64) -> DataFrame:
+    """Confusion metrics and AUC of many models at once: one row for each value of ``keys``.
+
+    Scores are counted first, then dealt into ranges of their own for each key, so
+    neither a key with many scores nor one model's rows end up in one task.  Without
+    both classes the AUC is null.
+    """
+    counts = scored.groupBy(*keys, F.col(score).alias("s")).agg(F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg"))
+    edges = counts.groupBy(*keys).agg(F.percentile_approx("s", [i / buckets for i in range(1, buckets)], 1000).alias("edges"))
+    ranged = counts.join(F.broadcast(edges), keys).withColumn("b", F.size(F.filter("edges", lambda e: e < F.col("s")))).drop("edges")
+
+    below = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*keys, "b").agg(F.sum("neg").alias("n")).select(*keys, "b", F.coalesce(F.sum("n").over(below), F.lit(0)).alias("before"))
+    within = F.sum("neg").over(Window.partitionBy(*keys, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, 0))
+    won = F.col("pos") * (2 * (F.col("before") + F.col("upto")) - F.col("neg"))
+
+    up = F.col("s") > threshold
+    total = lambda c, where: F.coalesce(F.sum(F.when(where, F.col(c))), F.lit(0))
+    sums = ranged.withColumn("upto", within).join(F.broadcast(ranges), [*keys, "b"]).groupBy(*keys).agg(
+        total("pos", up).alias("tp"), total("neg", up).alias("fp"), total("neg", ~up).alias("tn"), total("pos", ~up).alias("fn"), F.sum(won).alias("won")
+    )
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    return sums.select(
+        *keys, "tp", "fp", "tn", "fn",
+        safe_div(tp + tn, tp + fp + tn + fn).alias("accuracy"),
+        safe_div(tp, tp + fn).alias("sensitivity"),
+        safe_div(tp, tp + fp).alias("precision"),
+        safe_div(F.col("won") / 2, (tp + fn) * (fp + tn)).alias("auc"),
+    )

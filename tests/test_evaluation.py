@@ -105,3 +105,16 @@ def test_area_with_many_partitions(spark):
     for row, (score, label) in zip(found, pairs, strict=True):
         assert (row.threshold, row.tp) == (score, left)
         left -= label
+
+
+@pytest.mark.parametrize("buckets", [2, 7])
+def test_metrics_of_many_models_at_once(spark, buckets):
+    models = {name: [(s, y) for s, y in _rows(seed) if s is not None] for seed, name in enumerate("abc")}
+    models["one class"] = [(0.2, False), (0.7, False)]
+    frame = spark.createDataFrame([(m, s, y) for m, rows in models.items() for s, y in rows], "model string, score double, label boolean")
+    found = {r.model: r for r in evaluation.metrics_by(frame, ["model"], buckets=buckets).collect()}
+    for name, rows in models.items():
+        row = found[name]
+        assert (row.tp, row.fp, row.tn, row.fn) == tuple(sum(1 for s, y in rows if (s > 0.5) is up and y is is_pos) for up, is_pos in ((True, True), (True, False), (False, False), (False, True)))
+        assert row.accuracy == pytest.approx((row.tp + row.tn) / len(rows))
+        assert row.auc is None if name == "one class" else row.auc == pytest.approx(_brute_auc(rows))
