@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenurekit.functions.dates import lit_date
@@ -83,3 +83,39 @@ def next_month_scores_job(spark: SparkSession, folder: str) -> DataFrame:
         return found.select("msno", "month", F.coalesce("score", F.lit(0.0)).alias("churn_score"))
 
     return workspace.stage(spark, f"{root}/scores", scores)
+
+
+def feature_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's features have moved from those of all earlier months (Kolmogorov-Smirnov distance).
+
+    Rows are counted per feature, value and month first.  Running sums over a feature's
+    values then serve every month, as each month has a column; a feature has far fewer
+    values than the panel has rows."""
+    rows = churn_panel_job(spark, folder)
+    months = [r[0] for r in rows.select("month").distinct().orderBy("month").collect()]
+    value = {c: F.col(c).cast("bigint") for c in rows.columns if c not in ("msno", "month", "is_churn")}
+    value["secs"] = F.floor(F.col("secs") + 0.5)
+    long = rows.select("month", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), v.alias("value")) for c, v in value.items()])).alias("f")).select("month", "f.*")
+    counts = long.groupBy("feature", "value").agg(F.array(*[F.count_if(F.col("month") == m) for m in months]).alias("n"))
+
+    known = F.col("value").isNotNull()
+    whole, upto = Window.partitionBy("feature"), Window.partitionBy("feature").orderBy("value")
+    column = lambda i: F.when(known, F.col("n")[i]).otherwise(0)
+    sums = counts.select("feature", "n", known.alias("known"), *[F.sum(column(i)).over(upto).alias(f"c{i}") for i in range(len(months))], *[F.sum(column(i)).over(whole).alias(f"t{i}") for i in range(len(months))])
+    earlier = lambda prefix, i: sum((F.col(f"{prefix}{j}") for j in range(i)), F.lit(0))
+    share = lambda i: F.abs(F.try_divide(F.col(f"c{i}"), F.col(f"t{i}")) - F.try_divide(earlier("c", i), earlier("t", i)))
+    before = lambda i: F.aggregate(F.slice("n", 1, i), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    found = sums.groupBy("feature").agg(
+        F.array(*[
+            F.struct(
+                F.lit(m).alias("month"),
+                F.sum(F.col("n")[i]).alias("members"),
+                F.sum(before(i)).alias("earlier_members"),
+                F.coalesce(F.sum(F.when(~F.col("known"), F.col("n")[i])), F.lit(0)).alias("nulls"),
+                F.coalesce(F.sum(F.when(~F.col("known"), before(i))), F.lit(0)).alias("earlier_nulls"),
+                F.max(share(i)).alias("drift"),
+            )
+            for i, m in enumerate(months) if i
+        ] or [F.lit(None).cast("struct<month: date, members: bigint, earlier_members: bigint, nulls: bigint, earlier_nulls: bigint, drift: double>")]).alias("m")
+    )
+    return found.select("feature", F.explode("m").alias("m")).where("m is not null").select("m.month", "feature", "m.members", "m.earlier_members", "m.nulls", "m.earlier_nulls", "m.drift")

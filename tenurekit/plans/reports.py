@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenurekit.functions.dates import lit_date
 from tenurekit.operators import features as G
 from tenurekit.operators import intervals
 from tenurekit.plans import billing
@@ -14,6 +15,8 @@ from tenurekit.sources.schemas import EVENT_COLUMNS
 
 #: A member who is back after fewer days never left.
 SHORTEST_ABSENCE = 5
+#: Days between two points at which a channel's value is told.
+VALUE_STEP = 30
 
 
 def _month(day) -> Column:
@@ -43,15 +46,20 @@ def _earned(periods: DataFrame, corrected: DataFrame, until: Column) -> DataFram
     return months.groupBy("month").agg(F.sum(F.try_divide(F.col("actual_paid") * days, F.col("plan_days"))).alias("earned"))
 
 
+def stored_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """``(msno, start_date, end_date)``: members' cover, short absences included, stored."""
+    periods = billing.stored_periods(spark, folder).where(~F.col("is_indeterminate"))
+    root = workspace.job_dir(spark, "stays", folder)
+    return workspace.stage(spark, f"{root}/stays", lambda: intervals.merge_intervals(periods, max_gap=SHORTEST_ABSENCE - 1))
+
+
 def monthly_business_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribers, how they moved, money paid and earned, and listening, for every month.
 
     Subscribers are the running sum of those who joined and returned less those who
     left, so no member is counted day by day."""
     typed, corrected, periods = billing.period_stages(spark, folder)
-    root = workspace.job_dir(spark, "monthly_business_report_job", folder)
-    normal = periods.where(~F.col("is_indeterminate"))
-    stays = workspace.stage(spark, f"{root}/stays", lambda: intervals.merge_intervals(normal, max_gap=SHORTEST_ABSENCE - 1))
+    stays = stored_stays(spark, folder)
 
     first = stays.agg(F.trunc(F.min("start_date"), "month").alias("first"))
     last = typed.agg(F.trunc(F.max("trans_date"), "month").alias("last")).first()[0]
@@ -72,3 +80,126 @@ def monthly_business_report_job(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(change).over(Window.orderBy("month")).alias("subscribers"),  # a row per month
         "joined", "returned", "left_service", "paid", "earned", "listeners", "plays",
     )
+
+
+def channel_value(spark: SparkSession, folder: str) -> DataFrame:
+    """What members have paid 0, 30, 60, ... days after their first purchase, by registration channel.
+
+    A purchase counts from the first point after it to the last one that the data
+    reach for its member; runs of points are added up before they are told apart.
+    """
+    typed = billing.period_stages(spark, folder)[0]
+    latest = F.lit(typed.agg(F.max("trans_date")).first()[0]).cast("date")
+    purchases = typed.where(~F.col("is_cancel")).select(*EVENT_COLUMNS).distinct()
+    days = purchases.groupBy("msno", "trans_date").agg(F.sum("actual_paid").alias("paid"))
+    starts = days.groupBy("msno").agg(F.min("trans_date").alias("day0"))
+    channels = C.members(spark, folder).select("msno", "registered_via")
+    members = starts.join(channels, "msno", "left").select("msno", "day0", "registered_via", F.floor(F.datediff(latest, "day0") / VALUE_STEP).cast("int").alias("last"))
+    point = F.ceil(F.datediff("trans_date", "day0") / VALUE_STEP).cast("int")
+    paid = days.join(members, "msno").select("registered_via", point.alias("first"), "last", F.lit(0).alias("members"), "paid")
+    runs = members.select("registered_via", F.lit(0).alias("first"), "last", F.lit(1).alias("members"), F.lit(0).alias("paid")).unionByName(paid)
+    runs = runs.where("first <= last").groupBy("registered_via", "first", "last").agg(F.sum("members").alias("members"), F.sum("paid").alias("paid"))
+    points = runs.select("registered_via", F.explode(F.sequence("first", "last")).alias("point"), "members", "paid")
+    return (
+        points.groupBy("registered_via", (F.col("point") * VALUE_STEP).alias("days_later"))
+        .agg(F.sum("members").alias("members"), F.sum("paid").alias("paid"))
+        .withColumn("paid_per_member", F.col("paid") / F.col("members"))
+    )
+
+
+def stay_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stays that last longer than each length at which some ended, by first plan.
+
+    The Kaplan-Meier estimate: members who are still subscribed count as at risk up to
+    now, not as having left.
+    """
+    typed, corrected, periods = billing.period_stages(spark, folder)
+    latest = F.lit(typed.agg(F.max("trans_date")).first()[0]).cast("date")
+    bought = periods.where(~F.col("is_indeterminate") & (F.col("start_date") <= F.col("end_date"))).join(corrected.select("tid", "plan_days"), "tid")
+    plans = bought.groupBy("msno", "start_date").agg(F.min(F.struct("end_date", "plan_days"))["plan_days"].alias("plan_days"))
+    stays = stored_stays(spark, folder).where(F.col("start_date") <= latest).join(plans, ["msno", "start_date"])
+    ended = F.date_add("end_date", SHORTEST_ABSENCE) <= latest
+    lengths = stays.groupBy("plan_days", (F.datediff(F.least("end_date", latest), "start_date") + 1).alias("days")).agg(F.count(F.lit(1)).alias("stays"), F.count_if(ended).alias("ended"))
+    # A plan has a row per length, so at most as many as the calendar has days.
+    by_length = Window.partitionBy("plan_days").orderBy("days")
+    at_risk = lengths.withColumn("at_risk", F.sum("stays").over(by_length.rowsBetween(0, Window.unboundedFollowing))).where("ended > 0")
+    staying = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("plan_days", "days", "at_risk", "ended", staying.alias("staying"))
+
+
+def periods_with_listening(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """``periods`` with ``active_days`` and ``plays`` of their member from ``start_date`` to ``end_date``.
+
+    Each member's listening is added up along its days once; a period's share is what
+    the sums grow by between its ends, so no period is paired with days.
+    """
+    ends = periods.select("msno", F.explode(F.array(F.date_sub("start_date", 1), F.col("end_date"))).alias("day"))
+    steps = days.select("msno", F.col("log_date").alias("day"), F.lit(1).alias("active"), "plays").unionByName(ends.select("msno", "day", F.lit(0).alias("active"), F.lit(0).alias("plays")))
+    steps = steps.groupBy("msno", "day").agg(F.sum("active").alias("active"), F.sum("plays").alias("plays"))
+    upto = Window.partitionBy("msno").orderBy("day")
+    sums = steps.select("msno", "day", F.sum("active").over(upto).alias("active"), F.sum("plays").over(upto).alias("sum"))
+    at = lambda name: sums.select("msno", F.col("day").alias(f"_{name}"), F.col("active").alias(f"_active_{name}"), F.col("sum").alias(f"_plays_{name}"))
+    both = periods.withColumns({"_before": F.date_sub("start_date", 1), "_end": F.col("end_date")}).join(at("before"), ["msno", "_before"]).join(at("end"), ["msno", "_end"])
+    return both.select(*periods.columns, (F.col("_active_end") - F.col("_active_before")).alias("active_days"), (F.col("_plays_end") - F.col("_plays_before")).alias("plays"))
+
+
+def plan_usage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much members listen in the periods that they paid for, by plan length and price.
+
+    Each period with its own listening is stored."""
+    _, corrected, periods = billing.period_stages(spark, folder)
+    root = workspace.job_dir(spark, "plan_usage_job", folder)
+    days = workspace.stage(spark, f"{root}/days", lambda: G.daily_listening(C.user_logs(spark, folder)).select("msno", "log_date", "plays"))
+    known = days.agg(F.min("log_date"), F.max("log_date")).first()
+    terms = ["plan_days", "list_price", "actual_paid"]
+    inside = (F.col("start_date") >= F.lit(known[0]).cast("date")) & (F.col("end_date") <= F.lit(known[1]).cast("date")) & (F.col("start_date") <= F.col("end_date"))
+    bought = periods.where(~F.col("is_indeterminate") & inside).join(corrected.select("tid", *terms), "tid").select("msno", "start_date", "end_date", *terms).distinct()
+    used = workspace.stage(spark, f"{root}/periods", lambda: periods_with_listening(bought, days))
+    return (
+        used.groupBy("plan_days", "list_price")
+        .agg(
+            F.count(F.lit(1)).alias("periods"),
+            F.count_if(F.col("active_days") == 0).alias("unused"),
+            F.sum(F.datediff("end_date", "start_date") + 1).alias("days"),
+            F.sum("active_days").alias("active_days"),
+            F.sum("plays").alias("plays"),
+            F.sum("actual_paid").alias("paid"),
+        )
+        .withColumn("paid_per_play", F.try_divide("paid", "plays"))
+    )
+
+
+def cover_changes(before: DataFrame, after: DataFrame, until: str) -> DataFrame:
+    """How members' covered days differ between two sets of merged intervals, up to ``until``.
+
+    Members whose cover is the same have no row.
+    """
+    edge = lambda day, old, new: F.struct(day.alias("d"), F.lit(old).alias("old"), F.lit(new).alias("new"))
+
+    def edges(cover: DataFrame, old: int, new: int) -> DataFrame:
+        clipped = cover.where(F.col("start_date") <= lit_date(until))
+        end = F.date_add(F.least("end_date", lit_date(until)), 1)
+        return clipped.select("msno", F.explode(F.array(edge(F.col("start_date"), old, new), edge(end, -old, -new))).alias("e")).select("msno", "e.*")
+
+    steps = edges(before, 1, 0).unionByName(edges(after, 0, 1)).groupBy("msno", "d").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    w = Window.partitionBy("msno").orderBy("d")
+    spans = steps.select("msno", "d", (F.sum("old").over(w) > 0).alias("old"), (F.sum("new").over(w) > 0).alias("new"), F.datediff(F.lead("d").over(w), "d").alias("n"))
+    old, new = F.col("old"), F.col("new")
+    days = lambda where: F.coalesce(F.sum(F.when(where, F.col("n"))), F.lit(0)).cast("int")
+    found = spans.groupBy("msno").agg(
+        days(old).alias("days_before"), days(new).alias("days_after"), days(new & ~old).alias("days_added"), days(old & ~new).alias("days_removed"), F.min(F.when(old != new, F.col("d"))).alias("first_changed")
+    )
+    return found.where("first_changed is not null")
+
+
+def periods_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored periods of release 1 up to date with release 2, and tell whose known history that changes.
+
+    Later rows can also change older periods: a plan length learnt anew, a member found
+    inconsistent. So the periods are worked out from all rows, and then compared."""
+    typed, _, periods = billing.period_stages(spark, folder)
+    root = workspace.job_dir(spark, "periods_refresh_job", folder)
+    first = workspace.stage(spark, f"{root}/periods/release=1", lambda: C.label_periods(spark, folder, typed.where("release = 1")))
+    current = workspace.stage(spark, f"{root}/periods/release=2", lambda: periods)
+    cover = lambda rows: intervals.merge_intervals(rows.where(~F.col("is_indeterminate")))
+    return workspace.stage(spark, f"{root}/report", lambda: cover_changes(cover(first), cover(current), C.MONTH_END))

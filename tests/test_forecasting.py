@@ -10,7 +10,7 @@ from tables import folder
 from tenurekit.operators import panel, scorecard
 from tenurekit.plans import forecasting, reports
 from tenurekit.sources import workspace
-from tenurekit.sources.schemas import RAW_TRANSACTIONS, RAW_USER_LOGS
+from tenurekit.sources.schemas import RAW_MEMBERS, RAW_TRANSACTIONS, RAW_USER_LOGS
 
 D = dt.date
 
@@ -136,3 +136,41 @@ def test_report_balances(spark, small):
         assert row.subscribers == before + row.joined + row.returned - row.left_service
         before = row.subscribers
     assert sum(r.paid for r in rows) == 149 * len(set(tx))
+
+
+def test_drift_equals_a_plain_computation(spark):
+    rows = forecasting.churn_panel_job(spark, folder("sf0.001")).collect()
+    months = sorted({r.month for r in rows})
+    found = {(r.month, r.feature): r for r in forecasting.feature_drift_job(spark, folder("sf0.001")).collect()}
+    names = [n for n in rows[0].__fields__ if n not in ("msno", "month", "is_churn")]
+    assert found.keys() == {(m, n) for m in months[1:] for n in names}
+    for month, name in found:
+        whole = lambda v: v if v is None else int(v + 0.5)
+        now, before = ([whole(r[name]) for r in rows if test(r.month)] for test in (lambda m: m == month, lambda m: m < month))
+        a, b = ([v for v in side if v is not None] for side in (now, before))
+        share = lambda side, v: sum(x <= v for x in side) / len(side)
+        row = found[month, name]
+        assert (row.members, row.earlier_members, row.nulls, row.earlier_nulls) == (len(now), len(before), len(now) - len(a), len(before) - len(b))
+        assert row.drift is None if not a or not b else row.drift == pytest.approx(max(abs(share(a, v) - share(b, v)) for v in {*a, *b}))
+
+
+def test_changed_cover_by_days(spark):
+    day = lambda n: D(2017, 2, 1) + dt.timedelta(n)
+    sides = [{"same": [(0, 5)], "more": [(0, 5), (9, 12)], "gone": [(3, 4)], "late": [(20, 27)]}, {"same": [(0, 5)], "more": [(0, 10)], "new": [(27, 40)], "late": [(20, 90)]}]
+    frames = [spark.createDataFrame([(m, day(a), day(b)) for m, spans in side.items() for a, b in spans], "msno string, start_date date, end_date date") for side in sides]
+    found = {tuple(r) for r in reports.cover_changes(*frames, "2017-02-28").collect()}
+    assert found == {("more", 10, 11, 3, 2, day(6)), ("gone", 2, 0, 0, 2, day(3)), ("new", 0, 1, 1, 0, day(27))}
+
+
+def test_refresh_reports_members_changed_by_release_two(spark):
+    path = folder("sf0.01")
+    rows = reports.periods_refresh_job(spark, path).collect()
+    assert rows and all(r.days_after == r.days_before + r.days_added - r.days_removed and r.days_added + r.days_removed > 0 for r in rows)
+    assert all(r.first_changed <= D(2017, 2, 28) for r in rows)
+
+
+@pytest.mark.parametrize("job", [reports.channel_value, reports.stay_survival, reports.plan_usage_job, reports.periods_refresh_job, forecasting.feature_drift_job])
+def test_reports_on_empty_tables(spark, job):
+    path = written(spark, [], [])
+    spark.createDataFrame([], RAW_MEMBERS).write.parquet(f"{path}/members.parquet")
+    assert job(spark, path).count() == 0
