@@ -154,6 +154,7 @@ def drawn(docs: DataFrame, target: DataFrame, percent: int = 5, least_words: int
     scored = weighted(docs, gain).withColumn("score", F.col("weight") + gumbel).withColumn("usable", F.col("n_words") >= least_words)
     # Ranks over all rows: rows are stored in ranges of ascending rank, and each range starts where those before it end.
     order = [(~F.col("usable")).alias("o1"), (-F.col("score")).alias("o2"), F.col("doc_id").isNull().alias("o3"), F.col("doc_id")]
+    scored = stored(scored, "weights")  # finding the ranges reads them once more
     ranged = stored(scored.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "scores")
     sizes = ranged.groupBy("range").agg(F.count_if("usable").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -62,7 +62,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 start = stop
 
     counts = docs.select("text", "lang", "source").mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # All that is asked of a term later is found where its rows now meet.
+    return counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def billionths(counts: np.ndarray, total: int) -> np.ndarray:
@@ -73,6 +74,14 @@ def billionths(counts: np.ndarray, total: int) -> np.ndarray:
     return 1 + out
 
 
+def _share(count: str, total: str) -> Column:
+    """:func:`billionths` as a column."""
+    rest, out = f"({count} + 1)", "0"
+    for _ in range(3):
+        out, rest = f"({out} * 1000 + {rest} * 1000 div {total})", f"({rest} * 1000 % {total})"
+    return F.expr(f"1 + {out}")
+
+
 def distances(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """What each term adds to the distance of ``p`` from ``q``, and to that of ``q`` from ``p``."""
     square = (p - q) ** 2
@@ -150,30 +159,31 @@ def divergence(docs: DataFrame, least_docs: int = 3, top_terms: int = 200) -> Da
     distances are 0.  An empty table gives an empty result; other columns are ignored.
     """
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    counts = stored(term_counts(rows), "term-counts")
-    # Terms are dealt into blocks by hash and numbered in each.
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
-    terms = stored(terms.select("lang", "term", "lang_n"), "terms")
-    langs = terms.groupBy("lang").agg(F.count("*").alias("kept"), (F.sum("lang_n") + F.count("*")).alias("lang_total"))
-    block = F.pmod(F.xxhash64("term"), 1 + F.floor(F.col("kept") / BLOCK_TERMS))
-    dealt = terms.join(langs, "lang").select("lang", "term", "lang_n", "lang_total", block.alias("block"))
-    numbered = dealt.withColumn("at", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term")).cast("long"))
-    kept = stored(counts.drop("docs").join(numbered, ["lang", "term"]), "kept-counts")
+    of_term = Window.partitionBy("lang", "term")
+    counts = term_counts(rows).withColumn("row", F.monotonically_increasing_id())
+    counts = counts.select("lang", "source", "term", "n", "row", F.sum("n").over(of_term).alias("lang_n"), F.sum("docs").over(of_term).alias("docs"), F.min("row").over(of_term).alias("at"))
+    # A term's number is that of its first row, by which it is counted, too.
+    kept = stored(counts.where(F.col("docs") >= least_docs).select("lang", "source", "term", "n", "lang_n", "at", (F.col("row") == F.col("at")).alias("first")), "term-counts")
 
+    terms = kept.where("first")
+    langs = terms.groupBy("lang").agg(F.count("*").alias("kept"), (F.sum("lang_n") + F.count("*")).alias("lang_total"))
     own = kept.groupBy("lang", "source").agg(F.sum("n").alias("own"))
     total = F.coalesce("own", F.lit(0)) + F.coalesce("kept", F.lit(0))
     groups = rows.select("lang", "source").distinct().join(own, ["lang", "source"], "left").join(langs, "lang", "left")
-    groups = stored(groups.select("lang", "source", total.alias("total")), "sources")
-
-    sizes = numbered.groupBy("lang", "block").agg(F.count("*").alias("terms"))
-    sides = groups.join(sizes, "lang", "left").join(_packed(kept), ["lang", "source", "block"], "left")
+    groups = stored(groups.select("lang", "source", total.alias("total"), "kept", "lang_total"), "sources")
+
+    # Terms are dealt into blocks by hash.
+    blocks = groups.groupBy("lang").agg(F.max(F.floor(F.coalesce("kept", F.lit(0)) / BLOCK_TERMS) + 1).alias("blocks"))
+    block = F.pmod(F.xxhash64("term"), "blocks").alias("block")
+    sizes = terms.join(blocks, "lang").groupBy("lang", block).agg(F.count("*").alias("terms"))
+    entries = kept.join(blocks, "lang").select("lang", "source", block, "at", "n")
+    sides = groups.join(sizes, "lang", "left").join(_packed(entries), ["lang", "source", "block"], "left")
     sides = stored(sides.select("lang", "source", "total", F.coalesce("block", F.lit(0)).alias("block"), F.coalesce("terms", F.lit(0)).alias("terms"), "entries", "data"), "sides")
     others = sides.select("lang", "block", *(F.col(c).alias(n) for c, n in (("source", "other"), ("total", "other_total"), ("entries", "other_entries"), ("data", "other_data"))))
     pairs = sides.join(groups.select("lang", F.col("source").alias("other")), "lang").where("source < other").join(others, ["lang", "other", "block"])
     pairs = _pair_distances(pairs).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
-    share = lambda n, total: f"1 + cast({n} + 1 as decimal(20, 0)) * {SCALE} div {total}"
-    used = kept.join(groups, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), F.expr(share("n", "total")).alias("p"), F.expr(share("lang_n", "lang_total")).alias("q"))
+    used = kept.join(groups, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), _share("n", "total").alias("p"), _share("lang_n", "lang_total").alias("q"))
     more = used.where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
