@@ -85,13 +85,3 @@ def start_date(exp_date, plan_days, method: str = "calendar") -> Column:
     except KeyError:
         raise ValueError(f"unknown start-date method {method!r}; use one of {sorted(START_RULES)}") from None
     return rule(exp_date, plan_days)
-
-
-def days_between(later, earlier) -> Column:
-    """``later - earlier`` in days."""
-    return F.datediff(_c(later), _c(earlier))
-
-
-def inclusive_days(start, end) -> Column:
-    """Days of the closed interval ``[start, end]``."""
-    return F.datediff(_c(end), _c(start)) + 1

@@ -20,16 +20,3 @@ def round_half_up(x, digits: int) -> Column:
     Goes through a decimal so that values such as 1.005 round as written.
     """
     return F.round(_c(x).cast("decimal(38,12)"), digits).cast("double")
-
-
-def sum_or_zero(*cols) -> Column:
-    """Sum of the columns, with nulls read as 0."""
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.coalesce(_c(c), F.lit(0))
-    return total
-
-
-def nan_to_null(x) -> Column:
-    x = _c(x)
-    return F.when(~F.isnan(x), x)

@@ -65,11 +65,6 @@ def sentinel_expiry_members(tx: DataFrame, sentinel: str = SENTINEL_EXPIRY, key:
     )
 
 
-def drop_sentinel_members(tx: DataFrame, sentinel: str = SENTINEL_EXPIRY, key: str = "msno") -> DataFrame:
-    """Remove every row of members with a sentinel expiry."""
-    return drop_members(tx, tx.where(F.col("exp_date") == D.lit_date(sentinel)).select(key), key)
-
-
 def _most_frequent(counts: DataFrame, by: str, value: str) -> DataFrame:
     """Per ``by``, the ``value`` with the most rows; ties to the smallest value."""
     best = counts.groupBy(by).agg(

@@ -35,11 +35,6 @@ def correlated_groups(spark: SparkSession, folder: str) -> DataFrame:
     return prep.correlated_groups(prep.correlation_pairs(train, cols), cols)
 
 
-def selected_columns(spark: SparkSession, folder: str) -> list[str]:
-    wide, train, _ = FP.split_tables(spark, folder)
-    return prep.select_uncorrelated(train, _numeric(wide))
-
-
 def select_uncorrelated(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test rows restricted to the columns chosen on training rows."""
     wide, train, _ = FP.split_tables(spark, folder)

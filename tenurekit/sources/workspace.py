@@ -89,15 +89,6 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this package created inside its own job folder."""
-    if "/tenurekit/" not in path:
-        raise ValueError(f"refusing to delete {path}: not a tenurekit stage folder")
-    fs, hpath = _hadoop_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def stage(spark: SparkSession, path: str, build, fmt: str = "parquet", partition_by=None, schema=None) -> DataFrame:
     """Return the stage table at ``path``, computing and writing it first if unfinished.
 
