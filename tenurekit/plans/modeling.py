@@ -18,6 +18,9 @@ CATEGORICAL = ["city", "gender", "registered_via", "last_pay_method", "pay_metho
 LOGISTIC_FEATURES = ["days_since_init_regist", "gaps_count", "total_gap_len", "actual_paid_sum", "w4_mtotal", "last4WeekOnLine"]
 TREE_SWEEP = (0.01, 0.005, 0.002)
 TOP_FEATURES = 15
+METRICS_SCHEMA = (
+    "model string, dataset string, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, sensitivity double, precision double, auc double"
+)
 
 
 def _numeric(wide: DataFrame) -> list[str]:
@@ -90,18 +93,22 @@ def one_hot_levels(spark: SparkSession, folder: str) -> DataFrame:
 def _pca(spark: SparkSession, folder: str):
     wide, train, _ = FP.split_tables(spark, folder)
     cols = prep.usable_pca_columns(train, _numeric(wide))
-    assembler, scaler, pca = prep.fit_pca(train, cols)
+    assembler, scaler, pca = prep.fit_pca(train, cols) if cols else (None, None, None)
     return wide, cols, assembler, scaler, pca
 
 
 def pca_components(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, _, _, pca = _pca(spark, folder)
+    _, cols, _, _, pca = _pca(spark, folder)
+    if not cols:
+        return spark.createDataFrame([], "component int, variance_share double, cumulative double, kept boolean")
     return prep.pca_variance_table(spark, pca)
 
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test rows on the components kept for 95% of the variance."""
-    wide, _, assembler, scaler, pca = _pca(spark, folder)
+    wide, cols, assembler, scaler, pca = _pca(spark, folder)
+    if not cols:
+        return wide.select("msno", "split", LABEL)
     k = prep.kept_components(pca)
     return prep.project(wide, assembler, scaler, pca, k, keep=("msno", "split", LABEL))
 
@@ -120,6 +127,8 @@ def decision_tree_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Trees for three minimum information gains, on selected features and on
     principal components, each evaluated on training and test rows."""
     wide, train, test = FP.split_tables(spark, folder)
+    if train.isEmpty():
+        return spark.createDataFrame([], METRICS_SCHEMA)
     chosen = prep.select_uncorrelated(train, _numeric(wide))
     proj, pcs = _components(spark, folder)
     results = []
@@ -139,6 +148,8 @@ def decision_tree_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Top features by importance in a tree fitted on all numeric features."""
     wide, train, _ = FP.split_tables(spark, folder)
+    if train.isEmpty():
+        return spark.createDataFrame([], "rank int, feature string, importance double")
     cols = _numeric(wide)
     filled = train.fillna(0, subset=cols)
     model = models.fit_tree(filled, cols, LABEL, TREE_SWEEP[-1])
@@ -148,6 +159,8 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """A 100-tree forest on the kept components: held-out metrics and importance."""
     proj, pcs = _components(spark, folder)
+    if not pcs:
+        return spark.createDataFrame([], f"{METRICS_SCHEMA}, importance string")
     tr, te = proj.where(F.col("split") == "train"), proj.where(F.col("split") == "test")
     model = models.fit_forest(tr, pcs, LABEL, trees=100)
     metrics = _evaluate_both(lambda d: models.score_model(model, d, pcs, LABEL), "forest_components", tr, te)
@@ -187,6 +200,8 @@ def svm_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Radial-kernel SVM via random Fourier features on the standardised selected
     features, evaluated on training and test rows."""
     wide, train, _ = FP.split_tables(spark, folder)
+    if train.isEmpty():
+        return spark.createDataFrame([], METRICS_SCHEMA)
     chosen = prep.select_uncorrelated(train, _numeric(wide))
     moments = prep.training_moments(train, chosen)
     usable = [c for c in chosen if moments[c][1] not in (None, 0.0)]

@@ -3,8 +3,9 @@
 import random
 import uuid
 
-from tenurekit.plans import comparison
+from tenurekit.plans import comparison, modeling
 from tenurekit.sources import workspace
+from tenurekit.sources.schemas import RAW_SCHEMAS
 
 
 def test_every_combination_is_evaluated(spark):
@@ -25,3 +26,13 @@ def test_every_combination_is_evaluated(spark):
     # Churn lies outside a circle, which no straight line tells apart.
     auc = lambda classifier: found["derived", "top15", classifier, "test"].auc
     assert auc("tree") > 0.85 and auc("svm") > 0.85 and auc("logistic") < 0.75
+
+
+def test_models_without_any_rows(spark):
+    path = f"{workspace.checkpoint_root(spark)}/empty-{uuid.uuid4().hex}"
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{path}/{name}.parquet")
+    for job in (modeling.pca_components, modeling.pca_projection, modeling.decision_tree_sweep, modeling.feature_importance, modeling.random_forest, modeling.svm_classifier):
+        assert job(spark, path).count() == 0
+    rows = comparison.classifier_comparison_job(spark, path).collect()
+    assert len(rows) == 24 and all(r.tp + r.fp + r.tn + r.fn == 0 and r.auc is None for r in rows)
