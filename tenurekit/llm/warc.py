@@ -1,7 +1,7 @@
 """Web archives: a deterministic sharded WARC writer, and a reader.
 
-Records are sorted into ranges of ids; each range is written by one task as a row
-of files that end at a compressed size.  Headers and digests are made anew from
+Records are sorted into ranges of ids that depend on the records alone; each range
+is written by one task as a row of files that end at a compressed size.  Headers and digests are made anew from
 the payloads.  Files get their names once whole, and a manifest, itself committed
 by Spark, lists those that count.
 """
@@ -12,9 +12,10 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurekit.llm.common import new_folder, stored
@@ -22,6 +23,10 @@ from tenurekit.llm.files import committed, make_folder, opened
 
 #: A file ends with the record that takes it to so many compressed bytes.
 FILE_BYTES = 1 << 30
+#: Records are dealt into shards of about so many bytes before compression, but into no fewer than LEAST_SHARDS.
+SHARD_BYTES, LEAST_SHARDS = 4 << 30, 16
+#: What a record's headers count for in a shard's bytes.
+HEADER_BYTES = 800
 #: Payloads of fewer bytes are always stored.
 LEAST_REVISIT = 100
 #: The date of every record, so that reruns write the same bytes.
@@ -56,6 +61,31 @@ def _record(page: int | None, copy: int, url: str | None, payload: bytes, digest
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
+def _shard_starts(sizes: DataFrame) -> list[str]:
+    """First keys of shards of about equal bytes, from exact running sums of ``sizes(key, size)``.
+
+    They depend on the rows alone, not on how Spark deals them out.  There is one
+    for each SHARD_BYTES, or LEAST_SHARDS.
+    """
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    width = max(1, -(-total // max(LEAST_SHARDS, -(-total // SHARD_BYTES))))
+    each = sizes.groupBy("key").agg(F.sum("size").alias("size"))
+    ranges = stored(each.repartitionByRange("key").withColumn("range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy(F.lit(0)).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # a row per range
+    before = ranges.groupBy("range").agg(F.sum("size").alias("own")).select("range", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranges.withColumn("upto", F.sum("size").over(within)).join(before, "range")
+    shard = F.floor((F.col("before") + F.col("upto") - F.col("size")) / width)
+    return sorted(r.start for r in placed.groupBy(shard.alias("shard")).agg(F.min("key").alias("start")).collect())
+
+
+def _last_start(key: Column, starts: list[str]) -> Column:
+    """The place of the last of the ascending ``starts`` that isn't above ``key``, by binary search."""
+    known = F.split(F.lit(",".join(starts)), ",")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(max(1, len(starts).bit_length())))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step) <= key, at + step).otherwise(at))
+
+
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write a record for every row of ``pages(page_id, url, html)`` and return the manifest.
 
@@ -68,33 +98,45 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     """
     make_folder(folder)
     html = F.coalesce(F.encode(F.col("html").cast("string"), "utf-8"), F.lit(b""))
-    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    long = rows.where((F.length("payload") >= LEAST_REVISIT) & F.col("page_id").isNotNull())
-    first = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    order = [F.col("page_id").isNull(), "page_id", "digest", "url"]
-    ranged = rows.join(first, "digest", "left").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Keys sort like ids, null last, then digests.
+    page = F.coalesce(F.lpad(F.hex(F.col("page_id").cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0"), F.lit("G" * 16))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("payload"), F.concat(page, F.sha2(html, 256)).alias("key"))
+    digests = stored(rows.select("page_id", "key", F.length("payload").alias("size")), "digests")
+
+    long = digests.where(F.col("size") >= LEAST_REVISIT).withColumn("digest", F.substr("key", F.lit(17)))
+    first = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null").select("digest", "first")
+    # A note with the page to refer to goes before each record that needs it, so payloads aren't joined.
+    notes = long.join(first, "digest").select(F.col("first").alias("page_id"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "key").distinct()
+    starts = _shard_starts(digests.select("key", (F.col("size") + HEADER_BYTES).alias("size")))
+    placed = rows.union(notes).withColumn("shard", _last_start(F.col("key"), starts))
+    sharded = placed.repartitionById(max(1, len(starts)), "shard").sortWithinPartitions("shard", "key", F.col("payload").isNotNull(), "url")
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        noted, origin, last, copy = None, None, None, 0
+        for row in (r for batch in batches for start in range(0, batch.num_rows, 100) for r in batch.slice(start, 100).to_pylist()):
+            if row["payload"] is None:
+                noted, origin = row["key"], row["page_id"]
+                continue
+            copy = copy + 1 if row["key"] == last else 0
+            last = row["key"]
+            refers_to = origin if last == noted and (copy or origin != row["page_id"]) else None
+            yield row | {"copy": copy, "refers_to": refers_to}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        shard, number, last, copy = TaskContext.get().partitionId(), 0, None, 0
-        records = (r for batch in batches for start in range(0, batch.num_rows, 100) for r in batch.slice(start, 100).to_pylist())
-        row = next(records, None)
-        while row is not None:
-            file, size, count, whole = f"pages-{shard:06d}-{number:05d}.warc.gz", 0, 0, hashlib.sha256()
-            with committed(f"{folder}/{file}") as out:
-                while row is not None and size < file_bytes:
-                    page, digest, origin = row["page_id"], row["digest"], row["first"]
-                    copy = copy + 1 if (page, digest) == last else 0
-                    last = page, digest
-                    data = _record(page, copy, row["url"], row["payload"], digest, None if origin == page and not copy else origin)
-                    out.write(data)
-                    whole.update(data)
-                    size, count, row = size + len(data), count + 1, next(records, None)
-            number += 1
-            yield pa.RecordBatch.from_pylist([{"file": file, "records": count, "bytes": size, "sha256": whole.hexdigest()}])
-
-    return stored(ranged.mapInArrow(write, "file string, records long, bytes long, sha256 string"), "manifest")
+        for shard, rows in groupby(records(batches), lambda r: r["shard"]):
+            number, row = 0, next(rows)
+            while row is not None:
+                file, size, count, whole = f"pages-{shard:06d}-{number:05d}.warc.gz", 0, 0, hashlib.sha256()
+                with committed(f"{folder}/{file}") as out:
+                    while row is not None and size < file_bytes:
+                        data = _record(row["page_id"], row["copy"], row["url"], row["payload"], row["key"][16:], row["refers_to"])
+                        out.write(data)
+                        whole.update(data)
+                        size, count, row = size + len(data), count + 1, next(rows, None)
+                number += 1
+                yield pa.RecordBatch.from_pylist([{"file": file, "records": count, "bytes": size, "sha256": whole.hexdigest()}])
+
+    return stored(sharded.mapInArrow(write, "file string, records long, bytes long, sha256 string"), "manifest")
 
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:

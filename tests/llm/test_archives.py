@@ -3,6 +3,7 @@ import hashlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenurekit.llm import warc
 from tenurekit.llm.common import new_folder
@@ -28,10 +29,12 @@ def test_archives_round_trip(spark):
     assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\n") and hashlib.sha256(data).hexdigest() == files[n].sha256 for n, data in written.items())
 
 
-def test_reruns_write_the_same_records(spark):
-    folders = [new_folder(spark, "test-archives") for _ in range(2)]
-    a, b = (sorted(r.sha256 for r in warc.write_archives(pages(spark), f).collect()) for f in folders)
-    assert a == b
+def test_reruns_write_the_same_files(spark):
+    many = spark.range(6000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.sha2((F.col("id") % 5000).cast("string"), 256), 3).alias("html"))
+    for rows in (pages(spark), many):
+        folders = [new_folder(spark, "test-archives") for _ in range(2)]
+        a, b = (sorted(map(tuple, warc.write_archives(rows.repartition(n), f, file_bytes=20_000).collect())) for n, f in zip((3, 7), folders))
+        assert a == b and len(a) > 1
 
 
 def test_an_altered_file_fails(spark):
