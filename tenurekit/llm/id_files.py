@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -37,8 +38,8 @@ WIDTHS = 60 // COUNTS
 ESCAPE = 14
 #: A file ends with the document that takes it to so many token ids.
 FILE_IDS = 1 << 24
-#: Numbers that are packed, and blocks that are unpacked, at a time.
-STEP_NUMBERS, STEP_BLOCKS = 1 << 20, 1 << 10
+#: Numbers that are packed or unpacked at a time, unless one document has more; a multiple of BLOCK.
+STEP_NUMBERS = 1 << 18
 
 
 def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,19 +102,45 @@ def unpack(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return out
 
 
-def file_bytes(ids: list[int | None], counts: list[int], numbers: np.ndarray) -> bytes:
-    packed = [pack(numbers[a : a + STEP_NUMBERS]) for a in range(0, len(numbers), STEP_NUMBERS)]
-    starts = np.cumsum([0, *(len(w) for w, _ in packed)])
-    words = np.concatenate([w for w, _ in packed]) if packed else np.empty(0, np.uint64)
-    firsts = np.concatenate([f + a for (_, f), a in zip(packed, starts)]) if packed else np.empty(0, np.int64)
-    head = np.array([len(ids), len(firsts), len(words)], "<u8")
-    known = np.array([i is not None for i in ids], np.uint8)
-    parts = [head, np.array([i or 0 for i in ids], "<i8"), known, np.array(counts, "<u8"), firsts.astype("<u8"), words.astype("<u8")]
-    return MAGIC + b"".join(p.tobytes() for p in parts)
-
-
-def read_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
-    """Document ids, their numbers of token ids, and all token ids."""
+class IdFile:
+    """A file in the making; token ids are packed as they come, so that few lie open in memory."""
+
+    def __init__(self):
+        self.docs, self.counts, self.size = array("q"), array("q"), 0
+        self.known, self.open, self.waiting = bytearray(), [], 0
+        self.firsts, self.words, self.length = [], [], 0
+
+    def add(self, doc: int | None, ids: bytes) -> None:
+        """Add a document, its ids as little-endian 32-bit integers."""
+        self.docs.append(doc or 0)
+        self.known.append(doc is not None)
+        self.counts.append(len(ids) // 4)
+        self.size += len(ids) // 4
+        self.open.append(ids)
+        self.waiting += len(ids) // 4
+        if self.waiting >= STEP_NUMBERS:
+            self._pack(self.waiting // BLOCK * BLOCK)
+
+    def _pack(self, upto: int) -> None:
+        numbers = np.frombuffer(b"".join(self.open), "<u4")
+        for a in range(0, upto, STEP_NUMBERS):
+            words, firsts = pack(numbers[a : min(a + STEP_NUMBERS, upto)])
+            self.firsts.append((firsts + self.length).astype("<u8").tobytes())
+            self.words.append(words.astype("<u8").tobytes())
+            self.length += len(words)
+        self.open, self.waiting = [numbers[upto:].tobytes()], len(numbers) - upto
+
+    def parts(self) -> Iterator[bytes]:
+        """The file's bytes, piece by piece."""
+        self._pack(self.waiting)
+        head = np.array([len(self.docs), sum(map(len, self.firsts)) // 8, self.length], "<u8")
+        yield MAGIC + head.tobytes() + np.array(self.docs, "<i8").tobytes() + bytes(self.known) + np.array(self.counts, "<u8").tobytes()
+        yield from self.firsts
+        yield from self.words
+
+
+def read_file(data: bytes) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
+    """Some documents' ids, their numbers of token ids, and these token ids, in order until the file ends."""
     if data[:4] != MAGIC:
         raise ValueError("not a token-id file")
     docs, blocks, words = (int(n) for n in np.frombuffer(data, "<u8", 3, 4))
@@ -123,9 +150,14 @@ def read_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
     counts = np.frombuffer(data, "<u8", docs, at := at + docs).astype(np.int64)
     firsts = np.frombuffer(data, "<u8", blocks, at := at + 8 * docs).astype(np.int64)
     packed = np.frombuffer(data, "<u8", words, at + 8 * blocks)
-    edges = [*firsts[::STEP_BLOCKS].tolist(), words]
-    numbers = [unpack(packed[a:b], firsts[i * STEP_BLOCKS : (i + 1) * STEP_BLOCKS] - a) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-    return [i if k else None for i, k in zip(ids.tolist(), known)], counts, np.concatenate(numbers) if numbers else np.empty(0, np.uint64)
+    edges, ends = np.append(firsts, words), np.concatenate([[0], np.cumsum(counts)])
+    a = 0
+    while a < docs:
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] + STEP_NUMBERS, "right")) - 1)
+        first, last = ends[a] // BLOCK, -(-ends[b] // BLOCK)
+        numbers = unpack(packed[edges[first] : edges[last]], firsts[first:last] - edges[first])
+        yield [i if k else None for i, k in zip(ids[a:b].tolist(), known[a:b])], counts[a:b], numbers[ends[a] - first * BLOCK : ends[b] - first * BLOCK]
+        a = b
 
 
 def _pieces(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -201,23 +233,22 @@ def write_id_files(tokens: DataFrame, folder: str, file_ids: int = FILE_IDS) ->
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        shard, part, docs, kept, size = TaskContext.get().partitionId(), 0, [], [], 0
+        shard, part, current = TaskContext.get().partitionId(), 0, IdFile()
 
         def flush() -> pa.RecordBatch:
             file = f"ids-{shard:06d}-{part:05d}.s8b"
             with committed(f"{folder}/{file}") as out:
-                out.write(file_bytes(docs, [len(k) // 4 for k in kept], np.frombuffer(b"".join(kept), "<u4")))
-            return pa.RecordBatch.from_pylist([{"shard": shard, "part": part, "file": file, "docs": len(docs), "ids": size}])
+                for data in current.parts():
+                    out.write(data)
+            return pa.RecordBatch.from_pylist([{"shard": shard, "part": part, "file": file, "docs": len(current.docs), "ids": current.size}])
 
         for batch in batches:
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                docs.append(doc)
-                kept.append(ids)
-                size += len(ids) // 4
-                if size >= file_ids:
+            for doc, ids in zip(batch.column("doc_id"), batch.column("ids")):
+                current.add(doc.as_py(), ids.as_py())
+                if current.size >= file_ids:
                     yield flush()
-                    part, docs, kept, size = part + 1, [], [], 0
-        if docs:
+                    part, current = part + 1, IdFile()
+        if current.docs:
             yield flush()
 
     files = stored(tokens.mapInArrow(write, "shard long, part long, file string, docs long, ids long"), "manifest")
@@ -231,12 +262,12 @@ def read_id_files(manifest: DataFrame, folder: str) -> DataFrame:
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                ids, counts, numbers = read_file(read(f"{folder}/{file['file']}"))
-                ends = np.concatenate([[0], np.cumsum(counts)])
-                for a in range(0, len(ids), 1000):
-                    b = min(a + 1000, len(ids))
-                    lists = pa.ListArray.from_arrays(pa.array((ends[a : b + 1] - ends[a]).astype(np.int32)), pa.array(numbers[ends[a] : ends[b]].astype(np.int64)))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[a:b], pa.int64()), pa.array(ends[a:b] + file["start"]), lists], ["doc_id", "start", "ids"])
+                start = file["start"]
+                for ids, counts, numbers in read_file(read(f"{folder}/{file['file']}")):
+                    ends = np.concatenate([[0], np.cumsum(counts)])
+                    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(numbers.astype(np.int64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(ends[:-1] + start), lists], ["doc_id", "start", "ids"])
+                    start += int(ends[-1])
 
     return manifest.select("file", "start").repartition(max(1, manifest.count()), "file").mapInArrow(load, "doc_id long, start long, ids array<long>")
 
