@@ -14,6 +14,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Buckets of the rank map: Spark looks maps up entry by entry, so each is kept to a few entries.
 BUCKETS = 1 << 16
-#: Documents share a dictionary of distinct words until their texts reach so many bytes.
-DICTIONARY_BYTES = 32 << 20
+#: Documents go on in blocks of about so many bytes of text.
+BLOCK_BYTES = 4 << 20
+#: A task's blocks share a dictionary, which begins anew with the block after so many distinct words or bytes of them.
+DICTIONARY_WORDS, DICTIONARY_BYTES = 1 << 19, 16 << 20
 #: Longer words, whose fold would take time in the square of their length, are merged by a heap.
 LONG_WORD = 200
 
@@ -108,15 +111,17 @@ def encode(docs: DataFrame, rank_path: str, id_column: str = "doc_id", text_colu
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(PATTERN).findall
-        kept, codes, offsets, words, size = [], array("i"), array("i", [0]), _Positions(), 0
+        kept, codes, offsets, size = [], array("i"), array("i", [0]), 0
+        words, before, held = _Positions(), 0, 0
 
         def block() -> pa.RecordBatch:
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            raw = [w.encode() for w in words]
+            raw = [w.encode() for w in islice(words, before, None)]
             short = pa.array([w.decode("latin-1") if len(w) <= LONG_WORD else "" for w in raw], pa.string())
             long = pa.array([w for w in raw if len(w) > LONG_WORD], pa.binary())
             ids = pa.concat_arrays(kept)
-            return pa.RecordBatch.from_arrays([one(ids), one(pa.array(np.frombuffer(codes, np.int32))), one(pa.array(np.frombuffer(offsets, np.int32))), one(short), one(long)], ["keys", "codes", "offsets", "words", "long"])
+            columns = [one(ids), one(pa.array(np.frombuffer(codes, np.int32))), one(pa.array(np.frombuffer(offsets, np.int32))), one(short), one(long), pa.array([before == 0])]
+            return pa.RecordBatch.from_arrays(columns, ["keys", "codes", "offsets", "words", "long", "anew"])
 
         for batch, texts in slices(batches, "text"):
             kept.append(batch.column("id"))
@@ -124,25 +129,33 @@ def encode(docs: DataFrame, rank_path: str, id_column: str = "doc_id", text_colu
                 codes.extend(map(words.__getitem__, find(text.decode())))
                 offsets.append(len(codes))
                 size += len(text)
-            if size >= DICTIONARY_BYTES:
+            if size >= BLOCK_BYTES:
                 yield block()
-                kept, codes, offsets, words, size = [], array("i"), array("i", [0]), _Positions(), 0
+                kept, codes, offsets, size = [], array("i"), array("i", [0]), 0
+                held += sum(map(len, islice(words, before, None)))
+                before = len(words)
+                if before >= DICTIONARY_WORDS or held >= DICTIONARY_BYTES:
+                    words, before, held = _Positions(), 0, 0
         if kept:
             yield block()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = flat = np.empty(0, np.int64)  # of all words since the dictionary began; a task's blocks come in order
         for batch in batches:
             for row in range(batch.num_rows):
                 part = lambda name: batch.column(name)[row].values
                 merged, long = part("merged"), iter(part("long").to_pylist())
-                bounds, flat = merged.offsets.to_numpy(), merged.values.to_numpy()
-                sizes = np.diff(bounds)
-                if late := [(i, _heap_merged(next(long), ranks)) for i in np.flatnonzero(sizes == 0)]:
-                    pieces = np.split(flat[bounds[0] : bounds[-1]], bounds[1:-1] - bounds[0])
+                own_sizes, own_flat = merged.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), merged.flatten().to_numpy(zero_copy_only=False)
+                if late := [(i, _heap_merged(next(long), ranks)) for i in np.flatnonzero(own_sizes == 0)]:
+                    pieces = np.split(own_flat, np.cumsum(own_sizes)[:-1])
                     for i, ids in late:
                         pieces[i] = np.array(ids, np.int32)
-                    sizes, flat = np.array([len(p) for p in pieces]), np.concatenate(pieces)
-                    bounds = np.cumsum([0, *sizes])
+                    own_sizes, own_flat = np.array([len(p) for p in pieces]), np.concatenate(pieces)
+                if batch.column("anew")[row].as_py():
+                    sizes, flat = own_sizes, own_flat
+                else:
+                    sizes, flat = np.concatenate([sizes, own_sizes]), np.concatenate([flat, own_flat])
+                bounds = np.cumsum(sizes) - sizes
                 codes, offsets, keys = part("codes").to_numpy(), part("offsets").to_numpy(), part("keys")
                 for a in range(0, len(keys), 2000):
                     b = min(a + 2000, len(keys))
@@ -154,9 +167,9 @@ def encode(docs: DataFrame, rank_path: str, id_column: str = "doc_id", text_colu
 
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    blocks = texts.mapInArrow(split, f"keys array<{kind}>, codes array<int>, offsets array<int>, words array<string>, long array<binary>")
+    blocks = texts.mapInArrow(split, f"keys array<{kind}>, codes array<int>, offsets array<int>, words array<string>, long array<binary>, anew boolean")
     rank = _ranks_of(ranks)
-    merged = blocks.select("keys", "codes", "offsets", "long", F.transform("words", lambda w: F.when(w == "", F.array().cast("array<int>")).otherwise(_merged(w, rank))).alias("merged"))
+    merged = blocks.select("keys", "codes", "offsets", "long", "anew", F.transform("words", lambda w: F.when(w == "", F.array().cast("array<int>")).otherwise(_merged(w, rank))).alias("merged"))
     return merged.mapInArrow(join, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 

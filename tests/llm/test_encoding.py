@@ -25,6 +25,22 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark):
     assert all(ids == library.encode_ordinary(t) for _, t, ids in got)
 
 
+def test_blocks_of_a_task_share_words(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(byte_bpe, "DICTIONARY_WORDS", 12)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
+    rng = np.random.default_rng(7)
+    words = ["one", " two", " threeish", " qzx", " " + "long" * 60, "\n", " 12"]
+    rows = documents(spark, [(i, "".join(rng.choice(words, rng.integers(0, 4))) + f" n{i // 3}", "a") for i in range(40)]).coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        found = {r.doc_id: r.ids for r in byte_bpe.encode(rows, RANKS).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found == {r.doc_id: library.encode_ordinary(r.text) for r in rows.collect()}
+
+
 def test_encoding_an_empty_table(spark):
     assert byte_bpe.decode(byte_bpe.encode(odd_documents(spark).limit(0), RANKS), RANKS).count() == 0
 
@@ -44,6 +60,19 @@ def test_small_ids_share_words():
     assert len(id_files.pack(np.ones(600, np.uint64))[0]) == 10
 
 
+def test_id_files_are_packed_and_read_in_steps(monkeypatch):
+    monkeypatch.setattr(id_files, "STEP_NUMBERS", 3 * id_files.BLOCK)
+    rng = np.random.default_rng(6)
+    docs = [(None if i == 7 else i, rng.integers(0, 50_000, n).astype("<u4")) for i, n in enumerate([0, 1, 1023, 1, 9000, 0, 2999, *rng.integers(0, 900, 40), 0])]
+    file = id_files.IdFile()
+    for doc, ids in docs:
+        file.add(doc, ids.tobytes())
+    steps = list(id_files.read_file(b"".join(file.parts())))
+    assert len(steps) > 5 and [i for ids, _, _ in steps for i in ids] == [d for d, _ in docs]
+    assert [n for _, counts, _ in steps for n in counts] == [len(ids) for _, ids in docs]
+    assert np.concatenate([numbers for _, _, numbers in steps]).tolist() == np.concatenate([ids for _, ids in docs]).tolist()
+
+
 def test_id_files_hold_documents_in_order(spark):
     rows = odd_documents(spark)
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, id_files.TOKENIZER_FILE))
