@@ -21,7 +21,7 @@ from tenurekit.llm.common import crc_of, slices, stored, word_codes
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: Documents share a dictionary of distinct words until their texts reach so many bytes.
-DICTIONARY_BYTES = 24 << 20
+DICTIONARY_BYTES = 16 << 20
 #: Of each training word's count, so much is kept for words not seen.
 DISCOUNT = 0.75
 #: Shares of the distinct training words that re-estimate the pieces, one after the other.
@@ -164,7 +164,7 @@ def lattice_scores(docs: DataFrame, piece_path: str) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            columns = [pa.array([uuid.uuid4().hex]), one(pa.concat_arrays(ids)), one(pa.concat_arrays(held)), one(pa.array(np.frombuffer(codes, np.int32))), one(pa.array(np.frombuffer(offsets, np.int64)))]
+            columns = [pa.array([uuid.uuid4().int >> 65]), one(pa.concat_arrays(ids)), one(pa.concat_arrays(held)), one(pa.array(np.frombuffer(codes, np.int32))), one(pa.array(np.frombuffer(offsets, np.int64)))]
             return pa.RecordBatch.from_arrays([*columns, one(pa.array(list(words), pa.binary())), one(pa.array(train[: len(words)]))], ["block", "ids", "held", "codes", "offsets", "words", "train"])
 
         for batch, texts in slices(batches, "text"):
@@ -187,7 +187,7 @@ def lattice_scores(docs: DataFrame, piece_path: str) -> DataFrame:
             yield block()
 
     rows = docs.select(F.col("doc_id").alias("id"), (crc_of("doc_id") % 5 == 1).alias("held"), F.col("text").cast("string").alias("text"))
-    blocks = stored(rows.mapInArrow(pack, f"block string, ids array<{kind}>, held array<boolean>, codes array<int>, offsets array<long>, words array<binary>, train array<long>"), "blocks")
+    blocks = stored(rows.mapInArrow(pack, f"block long, ids array<{kind}>, held array<boolean>, codes array<int>, offsets array<long>, words array<binary>, train array<long>"), "blocks")
 
     entries = blocks.select(F.explode(F.arrays_zip("words", "train")).alias("e")).select(F.col("e.words").alias("word"), F.col("e.train").alias("n"))
     words = stored(entries.groupBy("word").agg(F.sum("n").alias("n")), "words")
