@@ -108,11 +108,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: tuple[int, int]
             sets = gram_sets(texts, size, *shared.value)
             n = np.array([len(s) for s in sets], np.int64)
             rare = [s[: len(s) + (-num * len(s) // den) + 1] if len(s) else s for s in sets]  # any partner shares one of these
-            cells = [np.bincount(s & CELLS - 1, minlength=CELLS).astype(np.int32) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(n), pa.array([_set_key(s) for s in sets], pa.int64()), _lists(rare, pa.int64()), _lists(cells, pa.int32())], ["id", "text_key", "n", "key", "rare", "cells"])
+            cells = [np.minimum(np.bincount(s & CELLS - 1, minlength=CELLS), 127).astype(np.int8) for s in sets]  # cutting counts never adds to a difference
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(n), pa.array([_set_key(s) for s in sets], pa.int64()), _lists(rare, pa.int64()), _lists(cells, pa.int8())], ["id", "text_key", "n", "key", "rare", "cells"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    rows = stored(docs.mapInArrow(prefixes, f"id {kind}, text_key long, n long, key long, rare array<long>, cells array<int>"), "sets")
+    rows = stored(docs.mapInArrow(prefixes, f"id {kind}, text_key long, n long, key long, rare array<long>, cells array<tinyint>"), "sets")
     nodes = stored(rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("cells").alias("cells")), "nodes")
 
     # The set whose rarest n-grams are the most common leads wherever it occurs, so near copies share one leader.
