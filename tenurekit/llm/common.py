@@ -39,15 +39,15 @@ def crc_of(ident: str) -> Column:
     return F.crc32(F.coalesce(F.col(ident).cast("string"), F.lit("")))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut Arrow batches so that each part's texts (UTF-8, null as empty) are about SLICE_BYTES."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut Arrow batches so that each part's texts (UTF-8, null as empty) are about ``slice_bytes``."""
     for batch in batches:
         texts = batch.column(column)
         if pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type):
             texts = texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary())
         start, size = 0, 0
         for i, n in enumerate(pa.compute.binary_length(texts).to_pylist()):
-            if size and size + (n or 0) > SLICE_BYTES:
+            if size and size + (n or 0) > slice_bytes:
                 yield batch.slice(start, i - start), [t or b"" for t in texts.slice(start, i - start).to_pylist()]
                 start, size = i, 0
             size += (n or 0) + 1

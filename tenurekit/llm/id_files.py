@@ -15,7 +15,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ WIDTHS = 60 // COUNTS
 ESCAPE = 14
 #: A file ends with the document that takes it to so many token ids.
 FILE_IDS = 1 << 24
+#: Texts are cut into words in slices of so many bytes; a task's slices share a dictionary, which begins anew after so many words.
+SLICE_BYTES, DICTIONARY_WORDS = 2 << 20, 1 << 18
 #: Numbers that are packed or unpacked at a time, unless one document has more; a multiple of BLOCK.
 STEP_NUMBERS = 1 << 18
 
@@ -193,7 +195,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
     Rows come in ascending order of ids, over all partitions; null ids are last and
     repeated ones ordered by content.  Texts are sorted before they are encoded,
     because Spark reads its input twice to find the ranges.  Null texts count as
-    empty.  Each distinct word is encoded once for each slice of documents.
+    empty.  Each distinct word is encoded once for each dictionary of a task.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     order = [F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")]
@@ -204,15 +206,24 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.encode_special_tokens = True
-        for batch, texts in slices(batches, "text"):
+        # The end id is the first entry.
+        empty = lambda: ({None: 0}, np.ones(1, np.int64), np.array([end_id], "<u4"))
+        known, sizes, values = empty()
+        for batch, texts in slices(batches, "text", SLICE_BYTES):
+            if len(known) > DICTIONARY_WORDS:
+                known, sizes, values = empty()
             pieces, place, offsets = _pieces(texts)
-            known = [e.ids for a in range(0, len(pieces), 10_000) for e in tokenizer.encode_batch_fast(pieces[a : a + 10_000], add_special_tokens=False)]
-            known.append([end_id])
-            sizes = np.fromiter(map(len, known), np.int64, len(known))
-            values, firsts = np.fromiter(chain.from_iterable(known), "<u4", int(sizes.sum())), np.cumsum(sizes) - sizes
+            before = len(known)
+            entries = np.fromiter((known.setdefault(p, len(known)) for p in pieces), np.int64, len(pieces))
+            new = list(islice(known, before, None))
+            for a in range(0, len(new), 10_000):
+                ids = [e.ids for e in tokenizer.encode_batch_fast(new[a : a + 10_000], add_special_tokens=False)]
+                sizes = np.append(sizes, np.fromiter(map(len, ids), np.int64, len(ids)))
+                values = np.append(values, np.fromiter(chain.from_iterable(ids), "<u4"))
+            firsts, place = np.cumsum(sizes) - sizes, entries[place]
             found = []
             for a, b in zip(offsets, offsets[1:]):
-                own = np.append(place[a:b], len(known) - 1)
+                own = np.append(place[a:b], 0)
                 n = sizes[own]
                 found.append(values[np.repeat(firsts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])

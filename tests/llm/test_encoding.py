@@ -87,7 +87,10 @@ def test_id_files_hold_documents_in_order(spark):
     assert sorted(ids for _, _, ids in found) == wanted
 
 
-def test_texts_encoded_by_words_equal_whole_ones(spark):
+@pytest.mark.parametrize("most_words", [1 << 18, 30])
+def test_texts_encoded_by_words_equal_whole_ones(spark, monkeypatch, most_words):
+    monkeypatch.setattr(id_files, "DICTIONARY_WORDS", most_words)
+    monkeypatch.setattr(id_files, "SLICE_BYTES", 500)
     path = os.path.join(FOLDER, id_files.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
