@@ -19,23 +19,25 @@ from tenurekit.operators import features as G
 from tenurekit.sources import schemas, workspace
 from tenurekit.sources.readers import table_path
 
+#: Input of one micro-batch. Each batch costs a few jobs whatever it holds, so many small files share one.
+BATCH_BYTES = 2_000_000_000
 DAY_COUNTERS = ["num_25", "num_50", "num_75", "num_985", "num_100", "num_unq"]
 
 
-def read_log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw logs as a file stream, in file order, ``files_per_batch`` files per
-    micro-batch."""
+def read_log_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The raw logs as a file stream, in file order, at most ``batch_bytes`` of files
+    (but one at least) per micro-batch."""
     path = table_path(folder, "user_logs")
     glob = path[:-1] + "[" + path[-1] + "]"
     return (
         spark.readStream.schema(schemas.RAW_USER_LOGS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("basePath", folder)
         .parquet(glob)
     )
 
 
-def run_log_stream(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1, after_batch=None) -> str:
+def run_log_stream(spark: SparkSession, folder: str, root: str, batch_bytes: int = BATCH_BYTES, after_batch=None) -> str:
     """Store everything available, batch by batch, and return the folder of rows.
 
     ``after_batch(batch_id)`` runs once a batch is stored.
@@ -49,7 +51,7 @@ def run_log_stream(spark: SparkSession, folder: str, root: str, files_per_batch:
             after_batch(batch_id)
 
     query = (
-        read_log_stream(spark, folder, files_per_batch)
+        read_log_stream(spark, folder, batch_bytes)
         .writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
@@ -107,7 +109,7 @@ def streaming_listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
 USAGE_AS_OF = "2017-02-28"
 
 
-def streaming_usage_features(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_usage_features(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Trailing-horizon usage features, brought up to date with every batch; equal to
     the batch features once every row has arrived."""
     root = workspace.job_dir(spark, "usage_stream", folder, follow=False)
@@ -118,7 +120,7 @@ def streaming_usage_features(spark: SparkSession, folder: str) -> DataFrame:
         features = G.usage_features(current_days(rows.join(touched, "msno", "left_semi")), USAGE_AS_OF)
         features.write.mode("overwrite").parquet(f"{root}/features/batch={batch_id}")
 
-    run_log_stream(spark, folder, root, after_batch=update)
+    run_log_stream(spark, folder, root, batch_bytes, update)
     if not workspace.path_exists(spark, f"{root}/features"):
         return G.usage_features(current_days(stored_rows(spark, f"{root}/rows")), USAGE_AS_OF)
     written = spark.read.parquet(f"{root}/features")

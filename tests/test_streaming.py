@@ -75,6 +75,17 @@ def test_tables_of_several_files_with_late_rows(spark, tmp_path):
         assert_same_rows(rows_of(features_now), rows_of(features.usage_features_job(spark, str(tmp_path)).select(*features_now.columns)))
 
 
+def _small_files(spark, path, table):
+    for i in range(4):
+        spark.read.parquet(f"{ODD}/{table}.parquet").limit(20 + i).coalesce(1).write.mode("append").parquet(f"{path}/{table}.parquet")
+
+
+def test_small_log_files_share_a_batch(spark, tmp_path):
+    _small_files(spark, tmp_path, "user_logs")
+    rows = listening.run_log_stream(spark, str(tmp_path), str(tmp_path / "stages"))
+    assert spark.read.parquet(rows).select("batch").distinct().count() == 1
+
+
 def test_stages_follow_their_input(spark, tmp_path):
     members = spark.read.parquet(f"{ODD}/members.parquet")
     path = str(tmp_path / "members.parquet")
