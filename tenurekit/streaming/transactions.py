@@ -17,15 +17,17 @@ from tenurekit.plans.exports import event_table, merge_events
 from tenurekit.sources import readers, schemas, workspace
 from tenurekit.sources.schemas import EVENT_COLUMNS
 
+#: Input of one micro-batch. Each batch costs a few jobs whatever it holds, so many small files share one.
+BATCH_BYTES = 2_000_000_000
 RELEASE_TABLES = {"transactions": 1, "transactions_v2": 2}
 
 
-def read_release_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Both releases as one file stream, each row with the release whose table (a file or a folder of them) it lies in."""
+def read_release_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Both releases as one file stream of at most ``batch_bytes`` (but one file at least) per micro-batch, each row with the release whose table (a file or a folder of them) it lies in."""
     glob = f"{folder.rstrip('/')}/{{{','.join(RELEASE_TABLES)}}}.parquet"
     raw = (
         spark.readStream.schema(schemas.RAW_TRANSACTIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("basePath", folder)
         .parquet(glob)
     )
@@ -36,7 +38,7 @@ def read_release_stream(spark: SparkSession, folder: str, files_per_batch: int =
     return raw.withColumn("_release", release.cast("int"))
 
 
-def run_ingest_stream(spark: SparkSession, folder: str, root: str) -> None:
+def run_ingest_stream(spark: SparkSession, folder: str, root: str, batch_bytes: int = BATCH_BYTES) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parts = None
         for number in RELEASE_TABLES.values():
@@ -49,7 +51,7 @@ def run_ingest_stream(spark: SparkSession, folder: str, root: str) -> None:
         parts[1].write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
 
     query = (
-        read_release_stream(spark, folder)
+        read_release_stream(spark, folder, batch_bytes)
         .writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
@@ -58,9 +60,9 @@ def run_ingest_stream(spark: SparkSession, folder: str, root: str) -> None:
     query.awaitTermination()
 
 
-def streaming_transaction_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_transaction_ingest(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     root = workspace.job_dir(spark, "transaction_stream", folder, follow=False)
-    run_ingest_stream(spark, folder, root)
+    run_ingest_stream(spark, folder, root, batch_bytes)
     stored = spark.read.parquet(f"{root}/events").drop("batch")
     empty = stored.limit(0)
     return event_table(merge_events(empty, stored))

@@ -86,6 +86,13 @@ def test_small_log_files_share_a_batch(spark, tmp_path):
     assert spark.read.parquet(rows).select("batch").distinct().count() == 1
 
 
+def test_small_release_files_share_a_batch(spark, tmp_path):
+    for table in stream_tx.RELEASE_TABLES:
+        _small_files(spark, tmp_path, table)
+    stream_tx.run_ingest_stream(spark, str(tmp_path), str(tmp_path / "stages"))
+    assert spark.read.parquet(str(tmp_path / "stages/events")).select("batch").distinct().count() == 1
+
+
 def test_stages_follow_their_input(spark, tmp_path):
     members = spark.read.parquet(f"{ODD}/members.parquet")
     path = str(tmp_path / "members.parquet")
