@@ -78,13 +78,13 @@ def current_days(rows: DataFrame) -> DataFrame:
     return days.withColumn("plays", sum(F.col(c) for c in schemas.PLAY_COLUMNS))
 
 
-def _day_table(spark: SparkSession, folder: str) -> DataFrame:
+def _day_table(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     root = workspace.job_dir(spark, "listening_stream", folder, follow=False)
-    return current_days(stored_rows(spark, run_log_stream(spark, folder, root)))
+    return current_days(stored_rows(spark, run_log_stream(spark, folder, root, batch_bytes)))
 
 
-def streaming_daily_listening(spark: SparkSession, folder: str) -> DataFrame:
-    return _day_table(spark, folder).select("msno", "log_date", "rows", "plays", "secs")
+def streaming_daily_listening(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return _day_table(spark, folder, batch_bytes).select("msno", "log_date", "rows", "plays", "secs")
 
 
 def sessions(days: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ and a restart from the checkpoint adds nothing."""
 
 import datetime as dt
 
+import pytest
 from tables import folder
 from helpers import assert_same_rows, rows_of
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ def test_sessions_are_runs_of_consecutive_days(spark):
     assert got == sorted(expected)
 
 
-def test_tables_of_several_files_with_late_rows(spark, tmp_path):
+@pytest.mark.parametrize("batch_bytes", [1, 2_000_000_000])  # a batch for every file, one for all
+def test_tables_of_several_files_with_late_rows(spark, tmp_path, batch_bytes):
     """Rows 61, 62 and 100 days late, repeats across files, and tables that are folders."""
     for table in ("transactions", "transactions_v2"):
         spark.read.parquet(f"{ODD}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
@@ -65,13 +67,13 @@ def test_tables_of_several_files_with_late_rows(spark, tmp_path):
     for part in (*late, logs.limit(50), late[0]):
         part.coalesce(1).write.mode("append").parquet(path)
     for _ in range(2):  # the second run restarts from what the first left
-        streamed = stream_tx.streaming_transaction_ingest(spark, str(tmp_path))
+        streamed = stream_tx.streaming_transaction_ingest(spark, str(tmp_path), batch_bytes)
         merged = exports.release_merge_job(spark, str(tmp_path)).select(*streamed.columns)
         assert streamed.count() > 0
         assert_same_rows(rows_of(streamed), rows_of(merged))
-        days = listening.streaming_daily_listening(spark, str(tmp_path))
+        days = listening.streaming_daily_listening(spark, str(tmp_path), batch_bytes)
         assert days.where("msno = 'late'").count() == 3
-        features_now = listening.streaming_usage_features(spark, str(tmp_path))
+        features_now = listening.streaming_usage_features(spark, str(tmp_path), batch_bytes)
         assert_same_rows(rows_of(features_now), rows_of(features.usage_features_job(spark, str(tmp_path)).select(*features_now.columns)))
 
 
