@@ -102,8 +102,8 @@ def sessions(days: DataFrame) -> DataFrame:
     )
 
 
-def streaming_listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions(_day_table(spark, folder))
+def streaming_listening_sessions(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return sessions(_day_table(spark, folder, batch_bytes))
 
 
 USAGE_AS_OF = "2017-02-28"
