@@ -2,7 +2,8 @@
 
 A member's history splits into segments that each end on a cancellation day:
 every row belongs to the first cancellation day on or after its own day.  The
-cut a cancellation day imposes depends only on that day's rows, so the work is
+cut a cancellation day imposes depends only on that day's rows.  Purchases of members
+who never cancelled keep their dates and skip all of it; for the others the work is
 
 1. one aggregate per (member, day) with the day's cancellation expiry and, on a
    day that also has a purchase, that purchase's dates;
@@ -45,6 +46,9 @@ def effective_periods(corrected: DataFrame, key: str = "msno", carry=()) -> Data
     passed through to normal rows (null on indeterminate rows).
     """
     cancel = F.col("is_cancel")
+    cancelled = corrected.where(cancel).select(key).distinct()
+    untouched = corrected.where(~cancel & F.col(key).isNotNull()).join(cancelled, key, "left_anti")
+    corrected = corrected.join(cancelled, key, "left_semi")
     days = corrected.groupBy(key, "trans_date").agg(
         F.bool_or(cancel).alias("has_cancel"),
         F.min(F.when(cancel, F.col("corr_exp_date"))).alias("cancel_exp"),
@@ -62,30 +66,24 @@ def effective_periods(corrected: DataFrame, key: str = "msno", carry=()) -> Data
     segment = F.min(F.when(F.col("has_cancel"), F.struct(F.col("trans_date").alias("day"), cut.alias("cut")))).over(following)
     days = days.withColumn("_seg", segment)
 
-    indeterminate = days.where(F.col("has_cancel") & (F.col("purchases") > 0) & (c < e)).select(
-        key,
-        F.lit(None).cast("long").alias("tid"),
-        F.greatest(F.date_add(c, 1), s).alias("start_date"),
-        e.alias("end_date"),
-        F.lit(True).alias("is_indeterminate"),
-        *[F.lit(None).alias(col) for col in carry],
-    )
-
     seg = days.select(key, "trans_date", F.col("_seg.day").alias("_seg_day"), F.col("_seg.cut").alias("_cut"))
     purchases = corrected.where(~cancel).join(seg, [key, "trans_date"], "inner")
     seg_day, cutc = F.col("_seg_day"), F.col("_cut")
     start, end = F.col("corr_start_date"), F.col("corr_exp_date")
     unchanged = seg_day.isNull() | ((F.col("trans_date") < seg_day) & cutc.isNull())
-    kept = purchases.where(unchanged | ((F.col("trans_date") < seg_day) & (start < cutc)))
-    normal = kept.select(
+    # The only purchase of a day that also cancels: what the cancellation leaves of it is undecidable.
+    undecided = F.coalesce((F.col("trans_date") == seg_day) & cutc.isNotNull(), F.lit(False))
+    kept = purchases.where(unchanged | undecided | ((F.col("trans_date") < seg_day) & (start < cutc)))
+    decided = lambda c: F.when(~undecided, c)
+    cut_rows = kept.select(
         key,
-        F.col("tid").cast("long").alias("tid"),
-        start.alias("start_date"),
-        F.when(unchanged, end).otherwise(F.least(end, F.date_sub(cutc, 1))).alias("end_date"),
-        F.lit(False).alias("is_indeterminate"),
-        *carry,
+        decided(F.col("tid").cast("long")).alias("tid"),
+        F.when(undecided, cutc).otherwise(start).alias("start_date"),
+        F.when(unchanged | undecided, end).otherwise(F.least(end, F.date_sub(cutc, 1))).alias("end_date"),
+        undecided.alias("is_indeterminate"),
+        *[decided(F.col(c)).alias(c) for c in carry],
     )
-    indeterminate = indeterminate.select(
-        *[F.col(x).cast(normal.schema[x].dataType).alias(x) for x in normal.columns]
+    whole = untouched.select(
+        key, F.col("tid").cast("long").alias("tid"), start.alias("start_date"), end.alias("end_date"), F.lit(False).alias("is_indeterminate"), *carry
     )
-    return normal.unionByName(indeterminate)
+    return whole.unionByName(cut_rows)

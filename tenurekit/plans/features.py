@@ -42,7 +42,8 @@ def _population(spark: SparkSession, folder: str) -> DataFrame:
     from storage keeps those joins from each recomputing the period pipeline.
     """
     root = workspace.job_dir(spark, "transaction_features_job", folder)
-    per = workspace.stage(spark, f"{root}/periods", lambda: C.feature_periods(spark, folder))
+    corrected = workspace.stage(spark, f"{root}/corrected", lambda: C.feature_periods_input(spark, folder).sortWithinPartitions("msno"))
+    per = workspace.stage(spark, f"{root}/periods", lambda: C.feature_periods(spark, folder, corrected))
     return workspace.stage(
         spark,
         f"{root}/population",

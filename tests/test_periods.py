@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tables import folder
 from helpers import assert_same_rows, duck, rows_of
+from tenurekit.operators import periods
 from tenurekit.plans import billing
 from tenurekit.plans import sql as oracle
+from tenurekit.sources import readers, schemas
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -31,6 +33,34 @@ def test_rerun_returns_the_same_table(spark):
     assert first == again
 
 
+def test_stored_rows_lie_in_order_of_members(spark, tmp_path):
+    for table in readers.RELEASES:
+        rows = [(f"m{i * 37 % 100:02}", 41, 30, 149, 149, 1, 20170101, 20170131, 0) for i in range(100)]
+        spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS).coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"))
+    typed, corrected, _ = billing.period_stages(spark, str(tmp_path))
+    for file in typed.inputFiles() + corrected.inputFiles():
+        ids = [r.msno for r in spark.read.parquet(file).select("msno").collect()]
+        assert ids == sorted(ids)
+
+
+def test_only_members_who_cancelled_are_cut(spark):
+    """A purchase on a cancelling day, one before it, and a member who never cancelled."""
+    rows = [
+        ("a", 1, False, "2017-01-01", "2017-01-01", "2017-03-31", 7),
+        ("a", 2, False, "2017-02-01", "2017-02-01", "2017-02-28", 8),
+        ("a", 3, True, "2017-02-01", None, "2017-02-10", 9),
+        ("b", 4, False, "2017-01-01", "2017-01-01", "2017-03-31", 7),
+    ]
+    corrected = spark.createDataFrame(rows, "msno string, tid long, is_cancel boolean, trans_date string, corr_start_date string, corr_exp_date string, paid int")
+    corrected = corrected.withColumns({c: F.col(c).cast("date") for c in corrected.columns if c.endswith("date")})
+    found = periods.effective_periods(corrected, carry=("paid",))
+    assert {tuple(str(v) for v in r) for r in found.collect()} == {
+        ("a", "1", "2017-01-01", "2017-02-10", "False", "7"),
+        ("a", "None", "2017-02-11", "2017-02-28", "True", "None"),
+        ("b", "4", "2017-01-01", "2017-03-31", "False", "7"),
+    }
+
+
 def test_period_lengths_and_lists_agree_with_periods(spark):
     per = billing.effective_periods_plan(spark, folder("odd"))
     normal = per.where(~F.col("is_indeterminate")).count()

@@ -9,6 +9,7 @@ from helpers import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
 from tenurekit.plans import exports, features
+from tenurekit.sources import schemas
 from tenurekit.streaming import listening
 from tenurekit.streaming import transactions as stream_tx
 
@@ -78,8 +79,10 @@ def test_tables_of_several_files_with_late_rows(spark, tmp_path, batch_bytes):
 
 
 def _small_files(spark, path, table):
-    for i in range(4):
-        spark.read.parquet(f"{ODD}/{table}.parquet").limit(20 + i).coalesce(1).write.mode("append").parquet(f"{path}/{table}.parquet")
+    for day in range(20170101, 20170105):
+        row = {f.name: day if "date" in f.name else "m" if f.name == "msno" else 1 for f in schemas.RAW_SCHEMAS[table].fields}
+        values = [tuple(float(v) if f.dataType.typeName() == "double" else v for f, v in zip(schemas.RAW_SCHEMAS[table].fields, row.values()))]
+        spark.createDataFrame(values, schemas.RAW_SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{path}/{table}.parquet")
 
 
 def test_small_log_files_share_a_batch(spark, tmp_path):
