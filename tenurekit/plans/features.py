@@ -159,6 +159,13 @@ def activity_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return prep.activity_cohorts(wide)
 
 
+def _split_sets(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The stored training and test rows of the wide table, each member dealt by its id alone."""
+    root = workspace.job_dir(spark, "stratified_split_job", folder)
+    dealt = prep.hash_split(wide_table_job(spark, folder), SPLIT_SEED, TRAIN_FRACTION)
+    return [workspace.stage(spark, f"{root}/{name}", lambda: dealt.where(F.col("split") == name).drop("split")) for name in ("train", "test")]
+
+
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split the wide table's members 80/20 by a seeded hash of the member id and
     store the training and test sets as Parquet."""
@@ -166,13 +173,14 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
     wide = wide_table_job(spark, folder)
     split = prep.hash_split(wide.select("msno", "my_is_churn"), SPLIT_SEED, TRAIN_FRACTION)
     labelled = workspace.stage(spark, f"{root}/assignment", lambda: split)
-    workspace.stage(spark, f"{root}/train", lambda: wide.join(labelled.where(F.col("split") == "train").select("msno"), "msno", "left_semi"))
-    workspace.stage(spark, f"{root}/test", lambda: wide.join(labelled.where(F.col("split") == "test").select("msno"), "msno", "left_semi"))
+    _split_sets(spark, folder)
     return labelled
 
 
 def split_tables(spark: SparkSession, folder: str):
-    """``(wide table with a split column, training rows, test rows)`` from the stored jobs."""
-    assignment = stratified_split_job(spark, folder).select("msno", "split")
-    wide = wide_table_job(spark, folder).join(assignment, "msno", "inner")
-    return wide, wide.where(F.col("split") == "train"), wide.where(F.col("split") == "test")
+    """``(wide table with a split column, training rows, test rows)`` from the stored sets.
+
+    Models read these rows many times, so no join stands between them and the stored files."""
+    stratified_split_job(spark, folder)
+    train, test = (rows.withColumn("split", F.lit(name)) for name, rows in zip(("train", "test"), _split_sets(spark, folder)))
+    return train.unionByName(test), train, test
