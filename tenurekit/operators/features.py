@@ -189,18 +189,25 @@ USAGE_COLUMNS = ["active_days"] + MEAN_COLUMNS + RATIO_COLUMNS
 _SUM_SOURCES = {"m25": "num_25", "m50": "num_50", "m75": "num_75", "m985": "num_985", "m100": "num_100", "munq": "num_unq", "msecs": "secs"}
 
 
+def distinct_listening(logs: DataFrame) -> DataFrame:
+    """The distinct rows of ``logs`` with their ``month``, shuffled once by member and month.
+
+    Sums by member, month and any other column then need no shuffle of their own.  A
+    member with a large share of all rows is spread over as many tasks as there are
+    months.  Rows aren't compared before the shuffle: few repeat, so that would fill
+    the memory with nearly all of them.
+    """
+    return logs.withColumn("month", F.trunc("log_date", "month")).repartition(KEY, "month").dropDuplicates()
+
+
 def daily_listening(logs: DataFrame) -> DataFrame:
-    """One row per (member, day): distinct rows, the counters summed over distinct
-    rows, and seconds with negative values read as 0.
+    """One row per (member, day), with its ``month``: distinct rows, the counters summed
+    over distinct rows, and seconds with negative values read as 0.
 
-    Exact repeated rows count once.  Both steps aggregate map-side before they
-    shuffle: the de-duplication is keyed on every column and the daily sums on
-    (member, day), so even a member with a huge share of the rows on one day
-    never reaches a single task unreduced.
+    Exact repeated rows count once.
     """
     secs = F.greatest(F.col("total_secs"), F.lit(0.0))
-    distinct = logs.dropDuplicates()
-    return distinct.groupBy(KEY, "log_date").agg(
+    return distinct_listening(logs).groupBy(KEY, "month", "log_date").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.sum(c).cast("long").alias(c) for c in PLAY_COLUMNS + ["num_unq"]],
         F.sum(secs).alias("secs"),

@@ -62,9 +62,11 @@ def monthly_churn_labels(periods: DataFrame, known_until: Column, min_gap: int =
     A month's label window ends 31 days after the month.  Months whose window
     ends after ``known_until`` have no label yet.  Each period is repeated for
     the few months whose window it touches, and one aggregate labels them all.
+    The periods are shuffled by member before they are repeated.
     """
     first = F.add_months(F.trunc("start_date", "month"), -2)
     last = F.greatest(first, F.least(F.trunc("end_date", "month"), known_until))
+    periods = periods.select(key, "start_date", "end_date", "is_indeterminate").repartition(key)
     months = periods.select("*", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
     month_end = F.last_day("month")
     window_end = F.date_add(month_end, 31)

@@ -39,7 +39,7 @@ def monthly_labels(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     ends = ends.where(F.date_add(F.last_day("month"), 31) <= known_until)
     root = workspace.job_dir(spark, "monthly_churn_rates", folder)
     labelled = workspace.stage(
-        spark, f"{root}/labels", lambda: labels.monthly_churn_labels(per, known_until).join(ends, "month", "left_semi").select("msno", "month", "is_churn")
+        spark, f"{root}/labels", lambda: labels.monthly_churn_labels(per, known_until).join(F.broadcast(ends), "month", "left_semi").select("msno", "month", "is_churn")
     )
     return labelled, ends
 

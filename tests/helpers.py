@@ -51,3 +51,8 @@ def assert_same_rows(spark_rows, duck_rows, rel=1e-9, abs_=1e-9):
                 assert math.isclose(x[1], y[1], rel_tol=rel, abs_tol=abs_), f"{ra} != {rb}"
             else:
                 assert x == y, f"{ra} != {rb}"
+
+
+def shuffles(df) -> int:
+    """How often Spark plans to shuffle rows by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
