@@ -67,7 +67,7 @@ def monthly_business_report_job(spark: SparkSession, folder: str) -> DataFrame:
     months = first.where(F.col("first") <= last).select(F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
 
     paid = typed.where(~F.col("is_cancel")).select(*EVENT_COLUMNS).distinct().groupBy(_month("trans_date")).agg(F.sum("actual_paid").alias("paid"))
-    heard = G.daily_listening(C.user_logs(spark, folder)).groupBy(_month("log_date"), "msno").agg(F.sum("plays").alias("plays"))
+    heard = G.daily_listening(C.user_logs(spark, folder)).groupBy("month", "msno").agg(F.sum("plays").alias("plays"))
     heard = heard.groupBy("month").agg(F.count(F.lit(1)).alias("listeners"), F.sum("plays").alias("plays"))
 
     report = months
@@ -128,19 +128,22 @@ def stay_survival(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def periods_with_listening(periods: DataFrame, days: DataFrame) -> DataFrame:
-    """``periods`` with ``active_days`` and ``plays`` of their member from ``start_date`` to ``end_date``.
+    """The distinct ``periods`` with ``active_days`` and ``plays`` of their member from ``start_date`` to ``end_date``.
 
     Each member's listening is added up along its days once; a period's share is what
-    the sums grow by between its ends, so no period is paired with days.
+    the sums grow by between its ends, so no period is paired with days.  Days and ends
+    are shuffled together, once.
     """
-    ends = periods.select("msno", F.explode(F.array(F.date_sub("start_date", 1), F.col("end_date"))).alias("day"))
-    steps = days.select("msno", F.col("log_date").alias("day"), F.lit(1).alias("active"), "plays").unionByName(ends.select("msno", "day", F.lit(0).alias("active"), F.lit(0).alias("plays")))
-    steps = steps.groupBy("msno", "day").agg(F.sum("active").alias("active"), F.sum("plays").alias("plays"))
+    period = F.struct(*[c for c in periods.columns if c != "msno"]).alias("period")
+    end = lambda day, last: F.struct(day.alias("day"), F.lit(last).alias("last"))
+    ends = periods.select("msno", period, F.explode(F.array(end(F.date_sub("start_date", 1), False), end(F.col("end_date"), True))).alias("e"))
+    heard = days.select("msno", F.col("log_date").alias("day"), F.lit(1).alias("active"), "plays")
+    steps = heard.unionByName(ends.select("msno", "period", "e.*"), allowMissingColumns=True)
     upto = Window.partitionBy("msno").orderBy("day")
-    sums = steps.select("msno", "day", F.sum("active").over(upto).alias("active"), F.sum("plays").over(upto).alias("sum"))
-    at = lambda name: sums.select("msno", F.col("day").alias(f"_{name}"), F.col("active").alias(f"_active_{name}"), F.col("sum").alias(f"_plays_{name}"))
-    both = periods.withColumns({"_before": F.date_sub("start_date", 1), "_end": F.col("end_date")}).join(at("before"), ["msno", "_before"]).join(at("end"), ["msno", "_end"])
-    return both.select(*periods.columns, (F.col("_active_end") - F.col("_active_before")).alias("active_days"), (F.col("_plays_end") - F.col("_plays_before")).alias("plays"))
+    sums = steps.select("msno", "period", "last", F.coalesce(F.sum("active").over(upto), F.lit(0)).alias("active"), F.coalesce(F.sum("plays").over(upto), F.lit(0)).alias("plays"))
+    growth = lambda c: (F.max(F.when(F.col("last"), F.col(c))) - F.max(F.when(~F.col("last"), F.col(c))))
+    found = sums.where("period is not null").groupBy("msno", "period").agg(growth("active").alias("active_days"), growth("plays").alias("plays"))
+    return found.select(*[c if c == "msno" else f"period.{c}" for c in periods.columns], "active_days", "plays")
 
 
 def plan_usage_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,11 +152,11 @@ def plan_usage_job(spark: SparkSession, folder: str) -> DataFrame:
     Each period with its own listening is stored."""
     _, corrected, periods = billing.period_stages(spark, folder)
     root = workspace.job_dir(spark, "plan_usage_job", folder)
-    days = workspace.stage(spark, f"{root}/days", lambda: G.daily_listening(C.user_logs(spark, folder)).select("msno", "log_date", "plays"))
+    days = workspace.stage(spark, f"{root}/days", lambda: G.daily_listening(C.user_logs(spark, folder)).select("msno", "log_date", "plays").sortWithinPartitions("msno"))
     known = days.agg(F.min("log_date"), F.max("log_date")).first()
     terms = ["plan_days", "list_price", "actual_paid"]
     inside = (F.col("start_date") >= F.lit(known[0]).cast("date")) & (F.col("end_date") <= F.lit(known[1]).cast("date")) & (F.col("start_date") <= F.col("end_date"))
-    bought = periods.where(~F.col("is_indeterminate") & inside).join(corrected.select("tid", *terms), "tid").select("msno", "start_date", "end_date", *terms).distinct()
+    bought = periods.where(~F.col("is_indeterminate") & inside).join(corrected.select("tid", *terms), "tid").select("msno", "start_date", "end_date", *terms)
     used = workspace.stage(spark, f"{root}/periods", lambda: periods_with_listening(bought, days))
     return (
         used.groupBy("plan_days", "list_price")
