@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import shuffles
 from tables import folder
 from tenurekit.operators import features, panel
-from tenurekit.plans import common, reports
+from tenurekit.plans import common, profiles, reports
 from tenurekit.sources.schemas import TYPED_SCHEMAS
 
 DAY0 = dt.date(2017, 1, 1)
@@ -44,3 +44,8 @@ def test_listening_within_periods(spark):
         plays = [n for m, d, n, _ in days if m == p[0] and p[1] <= d <= p[2]]
         expected.append((*p, len(plays), sum(plays)))
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+
+
+def test_gaps_meet_days_rather_than_raw_rows(spark):
+    plan = profiles.activity_in_gaps(spark, folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan
