@@ -1,6 +1,7 @@
 import collections
 import math
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -25,6 +26,20 @@ def test_lattice_sums_over_all_segmentations():
     assert np.allclose(counts, [1, apart / (whole + apart), apart / (whole + apart), whole / (whole + apart), 0, 0])
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_fitting_takes_little_more_memory_than_the_model():
+    size = 8 << toxicity.FEATURE_BITS
+    assert peak_bytes(lambda: toxicity.fit([b"calm words", b"other words"], np.array([0, 1]))) < 5 * size
+
+
 def test_document_scores(spark):
     rows = odd_documents(spark).union(documents(spark, [(i, prose(i), "a") for i in range(10, 60)]))
     found = lattice_lm.lattice_scores(rows, PIECES).collect()
