@@ -35,6 +35,16 @@ def peak_bytes(work):
         tracemalloc.stop()
 
 
+def test_sums_of_many_texts_take_little_memory():
+    rng = np.random.default_rng(3)
+    offsets = np.arange(0, 2_000_001, 500)
+    codes, values = rng.integers(0, 1000, offsets[-1]).astype(np.int32), rng.random(1000)
+    found = list(lattice_lm.text_sums(codes, offsets, values, np.ones(1000, np.int64)))
+    assert np.allclose(np.concatenate([s[0] for _, _, s in found]), values[codes].reshape(-1, 500).sum(1))
+    assert all((n == 500).all() and (s[1] == 500).all() for _, n, s in found) and [a for a, _, _ in found] == list(range(0, 4000, lattice_lm.ROWS))
+    assert peak_bytes(lambda: list(lattice_lm.text_sums(codes, offsets, values))) < 8_000_000  # a number for each word takes 16 MB
+
+
 def test_fitting_takes_little_more_memory_than_the_model():
     size = 8 << toxicity.FEATURE_BITS
     assert peak_bytes(lambda: toxicity.fit([b"calm words", b"other words"], np.array([0, 1]))) < 5 * size
